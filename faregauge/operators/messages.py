@@ -16,13 +16,19 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECODED_COLUMNS = ["msg_offset", "reject_reason"] + S.REPORT_FIELDS
 
 
-def encode_reports(df: DataFrame) -> Column:
+def encode_reports() -> Column:
     """The eleven report fields as one JSON object (text fields as strings,
     counters as integers)."""
     return F.to_json(F.struct(*[F.col(f) for f in S.REPORT_FIELDS]))
 
 
-def _is_integer(kind: Column, text: Column) -> Column:
+def _field(v: Column, name: str) -> Column:
+    return F.try_variant_get(v, f"$.{name}", "variant")
+
+
+def _is_integer(field: Column) -> Column:
+    kind = F.schema_of_variant(field)
+    text = F.try_variant_get(field, "$", "string")
     quoted_integer = (kind == "STRING") & text.rlike(INTEGER_TEXT) & text.try_cast("long").isNotNull()
     return (kind == "BIGINT") | quoted_integer
 
@@ -36,34 +42,30 @@ def decode_reports(messages: DataFrame, value: str = "value") -> DataFrame:
     integer within 64 bits; 'unknown_field': any other field present.
     Valid rows carry the eleven fields, text exactly as sent; rejected rows
     carry NULLs.  Other input columns pass through.
-
-    Each step is its own projection, so every field is extracted from the
-    parsed value once and the generated code stays small.
     """
     keep = [c for c in messages.columns if c not in S.REPORT_FIELDS and c != "reject_reason"]
     parsed = messages.withColumn("_v", F.try_parse_json(F.col(value)))
-    fields = parsed.withColumns({f"_f_{f}": F.try_variant_get("_v", f"$.{f}", "variant") for f in S.REPORT_FIELDS})
-    kinds = fields.withColumns({f"_k_{f}": F.schema_of_variant(f"_f_{f}") for f in S.REPORT_FIELDS})
-    kinds = kinds.withColumns({f"_s_{f}": F.try_variant_get(f"_f_{f}", "$", "string") for f in S.REPORT_FIELDS})
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    v = F.col("_v")
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)
     for f in S.REPORT_FIELDS:
-        missing = missing | F.col(f"_f_{f}").isNull() | (F.col(f"_k_{f}") == "VOID")
+        fv = _field(v, f)
+        missing = missing | fv.isNull() | (F.schema_of_variant(fv) == "VOID")
     bad_type = F.lit(False)
     for f in S.REPORT_TEXT_FIELDS:
-        bad_type = bad_type | (F.col(f"_k_{f}") != "STRING")
+        bad_type = bad_type | (F.schema_of_variant(_field(v, f)) != "STRING")
     for f in S.REPORT_NUMBER_FIELDS:
-        bad_type = bad_type | ~_is_integer(F.col(f"_k_{f}"), F.col(f"_s_{f}"))
+        bad_type = bad_type | ~_is_integer(_field(v, f))
     allowed = F.array(*[F.lit(f) for f in S.REPORT_FIELDS])
     extra = F.size(F.array_except(F.json_object_keys(F.col(value)), allowed))
     reason = (F.when(~is_object, "malformed")
               .when(missing, "missing_field")
               .when(bad_type, "bad_type")
               .when(extra > 0, "unknown_field"))
-    checked = kinds.withColumn("reject_reason", reason)
+    checked = parsed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    typed = [F.when(ok, F.col(f"_s_{f}")).alias(f) for f in S.REPORT_TEXT_FIELDS]
-    typed += [F.when(ok, F.col(f"_s_{f}").try_cast("long")).alias(f) for f in S.REPORT_NUMBER_FIELDS]
+    typed = [F.when(ok, F.try_variant_get(v, f"$.{f}", "string")).alias(f) for f in S.REPORT_TEXT_FIELDS]
+    typed += [F.when(ok, F.try_variant_get(v, f"$.{f}", "long")).alias(f) for f in S.REPORT_NUMBER_FIELDS]
     return checked.select(*keep, "reject_reason", *typed)
 
 

@@ -34,7 +34,7 @@ def publish_reports(reports: DataFrame, path: str, id_col: str, time_col: str, f
                     options: dict | None = None) -> None:
     """Writes each report once as an unkeyed JSON message (a file topic or Kafka)."""
     messages = reports.select(F.col(id_col).alias("msg_offset"), F.col(time_col).alias("arrival_ts"),
-                              encode_reports(reports).alias("value"))
+                              encode_reports().alias("value"))
     if fmt == "kafka":
         messages.select("value").write.format("kafka").options(**(options or {})).save()
     else:
@@ -45,11 +45,10 @@ def ride_submission_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, normalized submissions; accepted ones are published as messages."""
     layer = batch_layer(spark, folder)
     raw = layer.inputs.submissions()
-    rows = submissions.intake(raw)
-    accepted = rows.filter(F.col("reject_reason").isNull()).join(
-        raw.select("submission_id", "submitted_at"), "submission_id")
+    rows = submissions.intake(raw, keep=("submitted_at",))
+    accepted = rows.filter(F.col("reject_reason").isNull())
     publish_reports(accepted, layer.path("topics/submitted_reports"), "submission_id", "submitted_at")
-    return rows
+    return rows.drop("submitted_at")
 
 
 def submission_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +72,7 @@ def submission_stream_publish(spark: SparkSession, folder: str) -> DataFrame:
               .parquet(folder))
     rows = submissions.intake(stream)
     published = rows.filter(F.col("reject_reason").isNull()).select(
-        "submission_id", encode_reports(rows).alias("value"))
+        "submission_id", encode_reports().alias("value"))
     query = (published.writeStream.format("parquet").option("path", f"{root}/messages")
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(processingTime=TRIGGER).start())
     try:
@@ -134,9 +133,8 @@ def submitted_rides_merged(spark: SparkSession, folder: str) -> DataFrame:
     """Form submissions published, streamed through a speed layer and merged with batch."""
     layer = batch_layer(spark, folder)
     raw = layer.inputs.submissions()
-    rows = submissions.intake(raw)
-    accepted = rows.filter(F.col("reject_reason").isNull()).join(
-        raw.select("submission_id", "submitted_at"), "submission_id")
+    rows = submissions.intake(raw, keep=("submitted_at",))
+    accepted = rows.filter(F.col("reject_reason").isNull())
     topic = new_job_folder(spark, "submitted-topic")
     publish_reports(accepted, topic, "submission_id", "submitted_at")
     speed = SpeedLayer(spark, new_job_folder(spark, "submitted-speed"))

@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "faregauge",
+                  driver_memory: str = "8g",
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings above; for tests and local runs."""
     builder = SparkSession.builder.master(master).appName(app_name)
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": driver_memory,
     })
     conf.update(extra or {})
     for k, v in conf.items():
