@@ -14,6 +14,7 @@ it twice over the same input leaves the same files.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +32,17 @@ class BatchLayer:
         self.inputs = inputs
         self.root = root.rstrip("/")
         self._built: set[str] = set()
-        self._lock = threading.RLock()
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _stage(self, name: str, build) -> str:
-        with self._lock:
+        """Builds stage ``name`` once; concurrent callers wait for the first build."""
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
             if name not in self._built:
                 build(self.path(name))
                 self._built.add(name)
@@ -130,16 +135,25 @@ class BatchLayer:
 
     # Whole build -----------------------------------------------------------
     def rebuild(self) -> DataFrame:
-        """Rewrites every batch output from the raw inputs; returns the serving rows."""
-        with self._lock:
+        """Rewrites every batch output from the raw inputs; returns the serving rows.
+
+        Stages that do not depend on each other run as concurrent Spark jobs,
+        wave by wave, so small stages share the cluster instead of queueing.
+        """
+        waves = [
+            [self.areas, self.rideshare_master, self.taxi_master],
+            [self.rideshare_hourly, self.taxi_hourly],
+            [self.monthly_long],
+            [self.wide, self.serving],
+            [self.month_list, self.pickup_area_list, self.all_area_list],
+        ]
+        with self._guard:
             self._built.clear()
-            self.areas()
-            self.wide()
-            serving = self.serving()
-            self.month_list()
-            self.pickup_area_list()
-            self.all_area_list()
-        return serving
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for wave in waves:
+                for future in [pool.submit(stage) for stage in wave]:
+                    future.result()
+        return self.serving()
 
 
 _LAYERS: dict[tuple[str, str], BatchLayer] = {}
