@@ -50,7 +50,7 @@ def decode_reports(messages: DataFrame, value: str = "value") -> DataFrame:
     missing = F.lit(False)
     for f in S.REPORT_FIELDS:
         fv = _field(v, f)
-        missing = missing | fv.isNull() | (F.schema_of_variant(fv) == "VOID")
+        missing = missing | fv.isNull() | F.is_variant_null(fv)
     bad_type = F.lit(False)
     for f in S.REPORT_TEXT_FIELDS:
         bad_type = bad_type | (F.schema_of_variant(_field(v, f)) != "STRING")

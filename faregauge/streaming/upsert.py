@@ -4,7 +4,9 @@ Files have no atomic increment, so every upsert writes a new version of the
 table (old counters plus new increments, with new keys inserted) and then
 publishes it by creating a marker.  Each version records the highest
 message offset it has applied; an upsert applies only messages above it, so
-re-running over applied messages changes nothing.
+re-running over applied messages changes nothing.  The decoded messages of
+each upsert are stored with its version: they are the record of what was
+applied, and the increments are summed from that stored table.
 """
 
 from __future__ import annotations
@@ -58,7 +60,9 @@ class ServingStore:
         top = fresh.agg(F.max("msg_offset").alias("top")).first()["top"]
         if top is None:
             return self.read()
-        increments = per_key_sums(valid_reports(decode_reports(fresh)))
         version = self.current_version() + 1
+        applied = f"{self._version_path(version)}/messages"
+        decode_reports(fresh).write.mode("overwrite").parquet(applied)
+        increments = per_key_sums(valid_reports(self.spark.read.parquet(applied)))
         self._publish(version, merged_serving(self.read(), increments), int(top))
         return self.read()
