@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faregauge import schemas as S
 
@@ -53,11 +52,3 @@ def read_serving(spark: SparkSession, path: str) -> DataFrame:
 def write_list(df: DataFrame, path: str) -> None:
     """Stores a small value list as one ordered file."""
     df.coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
