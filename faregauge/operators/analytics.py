@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from faregauge import schemas as S
 from faregauge.functions.calendar import month_name
-from faregauge.functions.measures import cents_ratio, ratio_columns, rounded_cents
-from faregauge.functions.timeparts import start_date
+from faregauge.functions.measures import cents_ratio, floor_units, ratio_columns, rounded_cents
+from faregauge.functions.timeparts import start_date, time_parts
 from faregauge.operators.joins import bounded_broadcast
 from faregauge.operators.monthly import with_area_names
 
@@ -154,3 +154,33 @@ def with_transit(compared: DataFrame, transit: DataFrame) -> DataFrame:
     """
     days = bounded_broadcast(transit_by_date(transit), DAILY_ROW_LIMIT)
     return compared.join(days, "service_date", "left")
+
+
+def _monthly_taxi_sums(taxi: DataFrame, by: str) -> DataFrame:
+    parts = time_parts(F.col("start_time"))
+    dated = taxi.filter(parts["year"].isNotNull() & F.col(by).isNotNull() & F.col("trip_total").isNotNull())
+    return (dated.groupBy(parts["year"].alias("year"), parts["month_num"].alias("month_num"), F.col(by))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 floor_units(F.sum("distance_miles"), 10).alias("miles_tenths"),
+                 floor_units(F.sum("tip"), 100).alias("tip_cents"),
+                 floor_units(F.sum("trip_total"), 100).alias("trip_total_cents")))
+
+
+def company_price_per_mile(taxi: DataFrame) -> DataFrame:
+    """Monthly price per mile and tips per ride of each taxi company.
+
+    Over typed taxi trips with a valid start time, a company and a trip
+    total; sums are exact and floored once per company and month.
+    """
+    sums = _monthly_taxi_sums(taxi, "company")
+    return sums.select("year", "month_num", "company", "trips", "miles_tenths", "trip_total_cents",
+                       cents_ratio("trip_total_cents", "miles_tenths", 10).alias("price_per_mile"),
+                       cents_ratio("tip_cents", "trips").alias("tips_per_ride"))
+
+
+def payment_tip_rates(taxi: DataFrame) -> DataFrame:
+    """Share of the trip total paid as tip, per payment type and month."""
+    sums = _monthly_taxi_sums(taxi, "payment_type")
+    share = F.when(F.col("trip_total_cents") != 0, F.col("tip_cents") / F.col("trip_total_cents"))
+    return sums.select("year", "month_num", "payment_type", "trips", "tip_cents", "trip_total_cents",
+                       share.alias("tip_share"))

@@ -94,3 +94,13 @@ def daily_rides_vs_covid(spark: SparkSession, folder: str) -> DataFrame:
     layer = batch_layer(spark, folder)
     return analytics.daily_rides_vs_covid(layer.rideshare_master(), layer.taxi_master(),
                                           layer.covid_master())
+
+
+def company_price_per_mile(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly taxi price per mile and tips per ride per company."""
+    return analytics.company_price_per_mile(batch_layer(spark, folder).taxi_master())
+
+
+def payment_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly tip share of the trip total per payment type."""
+    return analytics.payment_tip_rates(batch_layer(spark, folder).taxi_master())
