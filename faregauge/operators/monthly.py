@@ -42,10 +42,23 @@ def known_routes(df: DataFrame, areas: DataFrame, pickup: str = "pickup_communit
               .join(nums, F.col(dropoff) == F.col("_num"), "left_semi"))
 
 
+def with_daytype(df: DataFrame, day_of_week: str = "day_of_week") -> DataFrame:
+    """Adds ``daytype``: 'Weekend' for days 1 and 7, 'Weekday' for 2 to 6, NULL for NULL.
+
+    An inline lookup: equivalent to a left join with the 7-row day-type
+    table, without the join.
+    """
+    return df.withColumn("daytype", day_type(F.col(day_of_week)))
+
+
+def with_month_name(df: DataFrame, month_num: str = "month_num") -> DataFrame:
+    """Adds ``month``: the English name of ``month_num`` ('01' -> 'January'), NULL otherwise."""
+    return df.withColumn("month", month_name(F.col(month_num)))
+
+
 def with_calendar_names(df: DataFrame) -> DataFrame:
     """month_num -> month name, day_of_week -> day type (inline lookups)."""
-    return df.withColumns({"month": month_name(F.col("month_num")),
-                           "daytype": day_type(F.col("day_of_week"))})
+    return with_daytype(with_month_name(df))
 
 
 def monthly_long(stacked_hourly: DataFrame, areas: DataFrame) -> DataFrame:
@@ -105,6 +118,11 @@ def distinct_pickup_areas(serving: DataFrame) -> DataFrame:
     return serving.select(F.col("pickup_area").alias("area")).distinct().orderBy("area")
 
 
+def list_areas(area_values: DataFrame, column: str = "area") -> DataFrame:
+    """A list of area names in ascending code-point order."""
+    return area_values.orderBy(column)
+
+
 def all_areas(serving: DataFrame) -> DataFrame:
     """Every area name seen as pickup or dropoff, ascending."""
     pickups = serving.select(F.col("pickup_area").alias("area"))

@@ -18,7 +18,7 @@ from faregauge.plans.batch_layer import batch_layer
 from faregauge.plans.report_jobs import SAMPLE_ROUTE
 from faregauge.session import new_job_folder
 from faregauge.streaming.speed_layer import (RunningCounters, SpeedLayer, merged_serving,
-                                             read_report_stream)
+                                             publish_reports, read_report_stream)
 from faregauge.streaming.upsert import ServingStore
 
 TRIGGER = "2 seconds"
@@ -30,17 +30,6 @@ def _report_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_report_stream(spark, folder, name="ride_reports.parquet")
 
 
-def publish_reports(reports: DataFrame, path: str, id_col: str, time_col: str, fmt: str = "parquet",
-                    options: dict | None = None) -> None:
-    """Writes each report once as an unkeyed JSON message (a file topic or Kafka)."""
-    messages = reports.select(F.col(id_col).alias("msg_offset"), F.col(time_col).alias("arrival_ts"),
-                              encode_reports().alias("value"))
-    if fmt == "kafka":
-        messages.select("value").write.format("kafka").options(**(options or {})).save()
-    else:
-        messages.write.mode("overwrite").format(fmt).save(path)
-
-
 def ride_submission_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, normalized submissions; accepted ones are published as messages."""
     layer = batch_layer(spark, folder)
