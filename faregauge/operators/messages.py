@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from faregauge import schemas as S
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# The VARIANT type of a well-formed report: exactly the eleven fields (in the
+# sorted order VARIANT keeps), text fields as strings, counters as 64-bit integers.
+VALID_REPORT_TYPE = "OBJECT<" + ", ".join(
+    f"{f}: {'STRING' if f in S.REPORT_TEXT_FIELDS else 'BIGINT'}" for f in sorted(S.REPORT_FIELDS)) + ">"
 DECODED_COLUMNS = ["msg_offset", "reject_reason"] + S.REPORT_FIELDS
 
 
@@ -41,7 +45,8 @@ def decode_reports(messages: DataFrame, value: str = "value") -> DataFrame:
     or a counter neither a JSON integer nor a string of an optionally signed
     integer within 64 bits; 'unknown_field': any other field present.
     Valid rows carry the eleven fields, text exactly as sent; rejected rows
-    carry NULLs.  Other input columns pass through.
+    carry NULLs.  Other input columns pass through.  Most messages match the
+    single well-formed object type and skip the per-field checks.
     """
     keep = [c for c in messages.columns if c not in S.REPORT_FIELDS and c != "reject_reason"]
     parsed = messages.withColumn("_v", F.try_parse_json(F.col(value)))
@@ -58,7 +63,9 @@ def decode_reports(messages: DataFrame, value: str = "value") -> DataFrame:
         bad_type = bad_type | ~_is_integer(_field(v, f))
     allowed = F.array(*[F.lit(f) for f in S.REPORT_FIELDS])
     extra = F.size(F.array_except(F.json_object_keys(F.col(value)), allowed))
-    reason = (F.when(~is_object, "malformed")
+    well_formed = F.coalesce(F.schema_of_variant(v) == VALID_REPORT_TYPE, F.lit(False))
+    reason = (F.when(well_formed, F.lit(None).cast("string"))
+              .when(~is_object, "malformed")
               .when(missing, "missing_field")
               .when(bad_type, "bad_type")
               .when(extra > 0, "unknown_field"))
