@@ -114,23 +114,27 @@ class BatchLayer:
             monthly.serving_rows(self.monthly_long()), out))
         return storage.read_serving(self.spark, p)
 
+    def served_rows(self) -> DataFrame:
+        """The serving rows straight from the long totals (the same rows the table stores)."""
+        return monthly.serving_rows(self.monthly_long())
+
     def null_keys(self) -> DataFrame:
         return monthly.null_key_rows(self.monthly_long())
 
     # Value lists -----------------------------------------------------------
     def month_list(self) -> DataFrame:
         p = self._stage("lists/months", lambda out: storage.write_list(
-            monthly.distinct_months(self.serving()), out))
+            monthly.distinct_months(self.served_rows()), out))
         return storage.read_master(self.spark, p)
 
     def pickup_area_list(self) -> DataFrame:
         p = self._stage("lists/pickup_areas", lambda out: storage.write_list(
-            monthly.distinct_pickup_areas(self.serving()), out))
+            monthly.distinct_pickup_areas(self.served_rows()), out))
         return storage.read_master(self.spark, p)
 
     def all_area_list(self) -> DataFrame:
         p = self._stage("lists/all_areas", lambda out: storage.write_list(
-            monthly.all_areas(self.serving()), out))
+            monthly.all_areas(self.served_rows()), out))
         return storage.read_master(self.spark, p)
 
     # Whole build -----------------------------------------------------------
@@ -144,12 +148,11 @@ class BatchLayer:
             [self.areas, self.rideshare_master, self.taxi_master],
             [self.rideshare_hourly, self.taxi_hourly],
             [self.monthly_long],
-            [self.wide, self.serving],
-            [self.month_list, self.pickup_area_list, self.all_area_list],
+            [self.wide, self.serving, self.month_list, self.pickup_area_list, self.all_area_list],
         ]
         with self._guard:
             self._built.clear()
-        with ThreadPoolExecutor(max_workers=3) as pool:
+        with ThreadPoolExecutor(max_workers=max(len(w) for w in waves)) as pool:
             for wave in waves:
                 for future in [pool.submit(stage) for stage in wave]:
                     future.result()
