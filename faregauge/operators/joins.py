@@ -23,17 +23,17 @@ def bounded_broadcast(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFra
     return F.broadcast(df) if has_at_most(df, rows) else df
 
 
-def salted_many_to_one(many: DataFrame, few: DataFrame, keys: list[str], how: str = "left",
-                       buckets: int = 16, salt_source: str | None = None) -> DataFrame:
+def salted_many_to_one(many: DataFrame, few: DataFrame, keys: list[str], salt_source: str,
+                       how: str = "left", buckets: int = 16) -> DataFrame:
     """Joins ``many`` (keys may be hot) to ``few`` (a few rows per key).
 
     Rows of ``many`` are spread over ``buckets`` salt values, taken from a
-    hash of ``salt_source`` (a row id), and ``few`` is copied once per salt,
+    hash of ``salt_source`` (a row id, so a retried task salts the same way),
+    and ``few`` is copied once per salt,
     so one hot key is split over ``buckets`` tasks instead of one.  Every
     row of ``many`` still meets every matching row of ``few`` exactly once.
     """
     salt = "_salt"
-    source = F.col(salt_source) if salt_source else F.monotonically_increasing_id()
-    spread = many.withColumn(salt, F.pmod(F.xxhash64(source), F.lit(buckets)))
+    spread = many.withColumn(salt, F.pmod(F.xxhash64(F.col(salt_source)), F.lit(buckets)))
     copies = few.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
     return spread.join(copies, keys + [salt], how).drop(salt)

@@ -22,8 +22,8 @@ DECODED_COLUMNS = ["msg_offset", "reject_reason"] + S.REPORT_FIELDS
 
 def encode_reports() -> Column:
     """The eleven report fields as one JSON object (text fields as strings,
-    counters as integers)."""
-    return F.to_json(F.struct(*[F.col(f) for f in S.REPORT_FIELDS]))
+    counters as integers); a NULL field is written as JSON null, never left out."""
+    return F.to_json(F.struct(*[F.col(f) for f in S.REPORT_FIELDS]), {"ignoreNullFields": "false"})
 
 
 def _field(v: Column, name: str) -> Column:
