@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from faregauge import schemas as S
 from faregauge.operators import report, submissions
-from faregauge.operators.messages import decode_reports, encode_reports, rejected_reports
+from faregauge.operators.messages import decode_reports, rejected_reports
 from faregauge.plans.batch_layer import batch_layer
 from faregauge.plans.report_jobs import SAMPLE_ROUTE
 from faregauge.session import new_job_folder
 from faregauge.streaming.speed_layer import (RunningCounters, SpeedLayer, merged_serving,
                                              publish_reports, read_report_stream)
+from faregauge.streaming.publisher import SubmissionPublisher, read_submission_stream
 from faregauge.streaming.upsert import ServingStore
 
 TRIGGER = "2 seconds"
@@ -56,19 +57,9 @@ def ride_report_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def submission_stream_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Streams submissions as they arrive and publishes accepted ones as JSON messages."""
-    root = new_job_folder(spark, "submission-stream")
-    stream = (spark.readStream.schema(S.SUBMISSION_SCHEMA).option("pathGlobFilter", "ride_submissions.parquet")
-              .parquet(folder))
-    rows = submissions.intake(stream)
-    published = rows.filter(F.col("reject_reason").isNull()).select(
-        "submission_id", encode_reports().alias("value"))
-    query = (published.writeStream.format("parquet").option("path", f"{root}/messages")
-             .option("checkpointLocation", f"{root}/_checkpoint").trigger(processingTime=TRIGGER).start())
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return spark.read.schema("submission_id long, value string").parquet(f"{root}/messages")
+    publisher = SubmissionPublisher(spark, new_job_folder(spark, "submission-stream"))
+    publisher.run_available(read_submission_stream(spark, folder, "ride_submissions.parquet"), TRIGGER)
+    return publisher.published()
 
 
 def speed_layer(spark: SparkSession, folder: str) -> SpeedLayer:

@@ -1,5 +1,7 @@
 """Speed layer, running counters, compaction and upsert: restarts, replays, totals."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -121,3 +123,24 @@ def test_merged_serving_adds_sides(spark):
     assert rows["09AM"]["additional_charges_cents"] is None and rows["09AM"]["tip_cents"] is None
     assert rows["08AM"]["key"] == "2020:January:Weekday:Hyde Park:Loop:08AM:taxi"
     assert sorted(rows) == ["08AM", "09AM"]
+
+
+def test_publisher_restart_publishes_each_once(spark, data_dir, tmp_path):
+    from faregauge.sources.tables import read_submissions
+    from faregauge.streaming.publisher import SubmissionPublisher, accepted_messages, read_submission_stream
+
+    path = str(data_dir / "sf0.01" / "ride_submissions.parquet")
+    table = pq.read_table(path)
+    ids = table.column("submission_id").to_pylist()
+    cut = sorted(ids)[len(ids) // 2]
+    landing = tmp_path / "forms"
+    landing.mkdir()
+    pq.write_table(table.filter([i < cut for i in ids]), str(landing / "part-0.parquet"))
+    publisher = SubmissionPublisher(spark, str(tmp_path / "publish"))
+    publisher.run_available(read_submission_stream(spark, str(landing)), "1 second")
+    pq.write_table(table.filter([i >= cut for i in ids]), str(landing / "part-1.parquet"))
+    publisher.run_available(read_submission_stream(spark, str(landing)), "1 second")
+    publisher.run_available(read_submission_stream(spark, str(landing)), "1 second")
+    got = Counter(tuple(r) for r in publisher.published().collect())
+    want = Counter(tuple(r) for r in accepted_messages(read_submissions(spark, path)).collect())
+    assert got == want and max(got.values()) == 1
