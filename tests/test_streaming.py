@@ -65,10 +65,14 @@ def test_running_counters_survive_restart(spark, messages_path, tmp_path):
     counters = RunningCounters(spark, str(tmp_path / "counters"))
     _write_part(table, landing, 0, 0, n // 2)
     counters.run_available(read_report_stream(spark, str(landing)), "1 second")
+    first = bag(counters.current().collect())
+    assert bag(counters.snapshot().collect()) == first
     _write_part(table, landing, 1, n // 2, n + 10**9)
     counters.run_available(read_report_stream(spark, str(landing)), "1 second")
     expected = bag(running_counters(read_messages(spark, messages_path)).collect())
     assert bag(counters.current().collect()) == expected
+    assert bag(counters.snapshot().collect()) == expected
+    assert counters.snapshot_through() >= 1
 
 
 def test_identical_messages_count_twice(spark):
