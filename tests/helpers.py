@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import decimal
 import math
 from collections import Counter
@@ -46,4 +45,4 @@ def assert_same_rows(df, columns, rows):
     assert not missing and not extra, f"missing {list(missing)[:3]} extra {list(extra)[:3]}"
 
 
-__all__ = ["assert_same_rows", "bag", "duckdb_over", "run_sql", "datetime"]
+__all__ = ["assert_same_rows", "bag", "duckdb_over", "run_sql"]
