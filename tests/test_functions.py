@@ -14,6 +14,7 @@ def one(spark, expr, schema, rows):
 
 
 def test_integer_and_decimal_text(spark):
+    # Export texts made up for the test, including the kinds of dirt seen in real exports.
     texts = [(" 12 ",), ("-60",), ("+7",), ("1,260",), ("NaN",), ("",), (None,), ("1.5",), ("99999999999999999999",)]
     assert one(spark, integer_from_text(F.col("t")), "t string", texts) == [12, -60, 7, None, None, None, None, None, None]
     dist = [("3.4",), ("n/a",), ("",), (None,), ("1e2",), (".5",), (" 2.0",)]
@@ -22,6 +23,7 @@ def test_integer_and_decimal_text(spark):
 
 
 def test_time_parts(spark):
+    # Start times made up for the test: valid, midnight, noon, impossible and other layouts.
     rows = [("01/06/2020 08:15:00 AM",), ("01/06/2020 12:00:00 AM",), ("01/06/2020 12:30:00 PM",),
             ("02/30/2020 08:00:00 AM",), ("13/45/2020 08:00:00 AM",), ("2020-01-06 08:15:00",),
             ("7/4/2019 9:00:00 AM",), ("",), (None,)]

@@ -89,3 +89,14 @@ def test_incomplete_and_unreadable_trips(layer):
     assert [(r["pickup_area"], r["ridetype"], r["num_rides"]) for r in audit] == [("Hyde Park", "taxi", 1)]
     lists = [r["label"] for r in layer.month_list().collect()]
     assert lists == ["January 2020"]
+
+
+def test_rebuild_twice_leaves_outputs_unchanged(layer):
+    before = {name: sorted(map(tuple, df.collect())) for name, df in
+              [("serving", layer.serving()), ("wide", layer.wide()), ("months", layer.month_list()),
+               ("areas", layer.all_area_list()), ("rideshare", layer.rideshare_master())]}
+    layer.rebuild()
+    after = {name: sorted(map(tuple, df.collect())) for name, df in
+             [("serving", layer.serving()), ("wide", layer.wide()), ("months", layer.month_list()),
+              ("areas", layer.all_area_list()), ("rideshare", layer.rideshare_master())]}
+    assert before == after
