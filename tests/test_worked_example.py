@@ -5,6 +5,7 @@ and 7th are weekdays.  The trips are made up for the test.
 """
 
 import csv
+from collections import Counter
 
 import pytest
 
@@ -92,11 +93,11 @@ def test_incomplete_and_unreadable_trips(layer):
 
 
 def test_rebuild_twice_leaves_outputs_unchanged(layer):
-    before = {name: sorted(map(tuple, df.collect())) for name, df in
+    before = {name: Counter(map(tuple, df.collect())) for name, df in
               [("serving", layer.serving()), ("wide", layer.wide()), ("months", layer.month_list()),
                ("areas", layer.all_area_list()), ("rideshare", layer.rideshare_master())]}
     layer.rebuild()
-    after = {name: sorted(map(tuple, df.collect())) for name, df in
+    after = {name: Counter(map(tuple, df.collect())) for name, df in
              [("serving", layer.serving()), ("wide", layer.wide()), ("months", layer.month_list()),
               ("areas", layer.all_area_list()), ("rideshare", layer.rideshare_master())]}
     assert before == after
