@@ -34,6 +34,19 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def finished_batches(spark: SparkSession, folder: str, prefix: str = "batch_id=") -> list[int]:
+    """Ids of the ``<prefix>N`` folders below ``folder`` whose write has finished.
+
+    Micro-batches run one after another, so only the highest id can still be
+    being written (or be a replay in progress); only it is checked for its
+    success marker, which keeps this to one listing and one lookup.
+    """
+    ids = numbered(child_names(spark, folder), prefix)
+    if ids and not exists(spark, f"{folder}/{prefix}{ids[-1]}/_SUCCESS"):
+        ids = ids[:-1]
+    return ids
+
+
 def numbered(names: list[str], prefix: str) -> list[int]:
     """The N of every ``<prefix>N`` name, sorted."""
     out = []
