@@ -106,16 +106,22 @@ def monthly_wide(compared: DataFrame, areas: DataFrame) -> DataFrame:
     return _wide_select(named.groupBy(*WIDE_PARTS).agg(*[F.sum(c).alias(c) for c in measures]))
 
 
-def distinct_months(serving: DataFrame) -> DataFrame:
+def _ordered(df: DataFrame, order: list, one_partition: bool) -> DataFrame:
+    # A small list stored as one file is sorted inside its single partition,
+    # which avoids the sampling job and shuffle of a global sort.
+    return df.coalesce(1).sortWithinPartitions(*order) if one_partition else df.orderBy(*order)
+
+
+def distinct_months(serving: DataFrame, one_partition: bool = False) -> DataFrame:
     """Periods present, labelled 'January 2020', in calendar order."""
     periods = serving.select("year", "month").distinct()
-    return (periods.select(F.concat_ws(" ", "month", "year").alias("label"), "year", "month")
-            .orderBy("year", month_number(F.col("month"))))
+    labelled = periods.select(F.concat_ws(" ", "month", "year").alias("label"), "year", "month")
+    return _ordered(labelled, [F.col("year"), month_number(F.col("month"))], one_partition)
 
 
-def distinct_pickup_areas(serving: DataFrame) -> DataFrame:
+def distinct_pickup_areas(serving: DataFrame, one_partition: bool = False) -> DataFrame:
     """Pickup area names, ascending in code-point order."""
-    return serving.select(F.col("pickup_area").alias("area")).distinct().orderBy("area")
+    return _ordered(serving.select(F.col("pickup_area").alias("area")).distinct(), [F.col("area")], one_partition)
 
 
 def list_areas(area_values: DataFrame, column: str = "area") -> DataFrame:
@@ -123,8 +129,8 @@ def list_areas(area_values: DataFrame, column: str = "area") -> DataFrame:
     return area_values.orderBy(column)
 
 
-def all_areas(serving: DataFrame) -> DataFrame:
+def all_areas(serving: DataFrame, one_partition: bool = False) -> DataFrame:
     """Every area name seen as pickup or dropoff, ascending."""
     pickups = serving.select(F.col("pickup_area").alias("area"))
     dropoffs = serving.select(F.col("dropoff_area").alias("area"))
-    return pickups.union(dropoffs).distinct().orderBy("area")
+    return _ordered(pickups.union(dropoffs).distinct(), [F.col("area")], one_partition)

@@ -32,86 +32,86 @@ class BatchLayer:
         self.inputs = inputs
         self.root = root.rstrip("/")
         self._built: set[str] = set()
+        self._schemas: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _stage(self, name: str, build) -> str:
-        """Builds stage ``name`` once; concurrent callers wait for the first build."""
+    def _stage(self, name: str, make, write=storage.write_master) -> str:
+        """Writes stage ``name`` once from ``make()``; concurrent callers wait for it.
+
+        The written schema is kept, so reading the stage back needs no
+        schema inference over the files.
+        """
         with self._guard:
             lock = self._locks.setdefault(name, threading.Lock())
         with lock:
             if name not in self._built:
-                build(self.path(name))
+                df = make()
+                write(df, self.path(name))
+                self._schemas[name] = df.schema
                 self._built.add(name)
         return self.path(name)
 
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
+
     # Typed masters ---------------------------------------------------------
     def rideshare_master(self) -> DataFrame:
-        p = self._stage("master/rideshare", lambda out: storage.write_master(
-            ingest.rideshare_master(self.inputs.rideshare()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("master/rideshare", lambda: ingest.rideshare_master(self.inputs.rideshare()))
+        return self._read("master/rideshare")
 
     def taxi_master(self) -> DataFrame:
-        p = self._stage("master/taxi", lambda out: storage.write_master(
-            ingest.taxi_master(self.inputs.taxi()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("master/taxi", lambda: ingest.taxi_master(self.inputs.taxi()))
+        return self._read("master/taxi")
 
     def transit_master(self) -> DataFrame:
-        p = self._stage("master/transit", lambda out: storage.write_master(
-            ingest.transit_master(self.inputs.transit()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("master/transit", lambda: ingest.transit_master(self.inputs.transit()))
+        return self._read("master/transit")
 
     def covid_master(self) -> DataFrame:
-        p = self._stage("master/covid", lambda out: storage.write_master(
-            ingest.covid_master(self.inputs.covid()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("master/covid", lambda: ingest.covid_master(self.inputs.covid()))
+        return self._read("master/covid")
 
     def areas(self) -> DataFrame:
         """The area lookup, stored and published as the table ``community_areas``."""
-        p = self._stage("master/areas", lambda out: storage.write_master(
-            ingest.area_lookup(self.inputs.areas()), out))
-        return storage.publish_table(storage.read_master(self.spark, p), "community_areas")
+        self._stage("master/areas", lambda: ingest.area_lookup(self.inputs.areas()))
+        return storage.publish_table(self._read("master/areas"), "community_areas")
 
     # Hourly totals ---------------------------------------------------------
     def rideshare_hourly(self) -> DataFrame:
-        p = self._stage("hourly/rideshare", lambda out: storage.write_master(
-            hourly.rideshare_hourly(self.rideshare_master()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("hourly/rideshare", lambda: hourly.rideshare_hourly(self.rideshare_master()))
+        return self._read("hourly/rideshare")
 
     def taxi_hourly(self) -> DataFrame:
-        p = self._stage("hourly/taxi", lambda out: storage.write_master(
-            hourly.taxi_hourly(self.taxi_master()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("hourly/taxi", lambda: hourly.taxi_hourly(self.taxi_master()))
+        return self._read("hourly/taxi")
 
     def stacked_hourly(self) -> DataFrame:
         return hourly.stack_ridetypes(self.rideshare_hourly(), self.taxi_hourly())
 
     def comparison(self) -> DataFrame:
         """Hourly totals side by side, saved for inspection."""
-        p = self._stage("hourly/comparison", lambda out: storage.write_master(
-            hourly.compare_hourly(self.rideshare_hourly(), self.taxi_hourly()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("hourly/comparison",
+                    lambda: hourly.compare_hourly(self.rideshare_hourly(), self.taxi_hourly()))
+        return self._read("hourly/comparison")
 
     # Monthly totals --------------------------------------------------------
     def monthly_long(self) -> DataFrame:
         """Long totals including groups with NULL key parts."""
-        p = self._stage("monthly/long", lambda out: storage.write_master(
-            monthly.monthly_long(self.stacked_hourly(), self.areas()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("monthly/long", lambda: monthly.monthly_long(self.stacked_hourly(), self.areas()))
+        return self._read("monthly/long")
 
     def wide(self) -> DataFrame:
         """The wide comparison, overwritten and published as ``monthly_route_comparison``."""
-        p = self._stage("monthly/wide", lambda out: storage.write_master(
-            monthly.monthly_wide_from_long(self.monthly_long()), out))
-        return storage.publish_table(storage.read_master(self.spark, p), "monthly_route_comparison")
+        self._stage("monthly/wide", lambda: monthly.monthly_wide_from_long(self.monthly_long()))
+        return storage.publish_table(self._read("monthly/wide"), "monthly_route_comparison")
 
     def serving(self) -> DataFrame:
         """Stored serving counters (no NULL key parts), partitioned by year and month."""
-        p = self._stage("serving", lambda out: storage.write_serving(
-            monthly.serving_rows(self.monthly_long()), out))
+        p = self._stage("serving", lambda: monthly.serving_rows(self.monthly_long()), storage.write_serving)
         return storage.read_serving(self.spark, p)
 
     def null_keys(self) -> DataFrame:
@@ -119,19 +119,18 @@ class BatchLayer:
 
     # Value lists -----------------------------------------------------------
     def month_list(self) -> DataFrame:
-        p = self._stage("lists/months", lambda out: storage.write_list(
-            monthly.distinct_months(self.serving()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("lists/months", lambda: monthly.distinct_months(self.serving(), one_partition=True),
+                    storage.write_list)
+        return self._read("lists/months")
 
     def pickup_area_list(self) -> DataFrame:
-        p = self._stage("lists/pickup_areas", lambda out: storage.write_list(
-            monthly.distinct_pickup_areas(self.serving()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("lists/pickup_areas", lambda: monthly.distinct_pickup_areas(self.serving(), one_partition=True),
+                    storage.write_list)
+        return self._read("lists/pickup_areas")
 
     def all_area_list(self) -> DataFrame:
-        p = self._stage("lists/all_areas", lambda out: storage.write_list(
-            monthly.all_areas(self.serving()), out))
-        return storage.read_master(self.spark, p)
+        self._stage("lists/all_areas", lambda: monthly.all_areas(self.serving(), one_partition=True), storage.write_list)
+        return self._read("lists/all_areas")
 
     # Whole build -----------------------------------------------------------
     def rebuild(self) -> DataFrame:

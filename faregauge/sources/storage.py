@@ -50,5 +50,5 @@ def read_serving(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_list(df: DataFrame, path: str) -> None:
-    """Stores a small value list as one ordered file."""
+    """Stores a small, already ordered value list as one file."""
     df.coalesce(1).write.mode("overwrite").parquet(path)
