@@ -50,7 +50,8 @@ class ServingStore:
         return storage.read_serving(self.spark, f"{self._version_path(self.current_version())}/data")
 
     def applied_through(self) -> int:
-        row = self.spark.read.parquet(f"{self._version_path(self.current_version())}/applied").first()
+        row = self.spark.read.schema("applied_through long") \
+            .parquet(f"{self._version_path(self.current_version())}/applied").first()
         return int(row["applied_through"])
 
     def upsert(self, messages: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ class ServingStore:
             return self.read()
         version = self.current_version() + 1
         applied = f"{self._version_path(version)}/messages"
-        decode_reports(fresh).write.mode("overwrite").parquet(applied)
-        increments = per_key_sums(valid_reports(self.spark.read.parquet(applied)))
+        decoded = decode_reports(fresh)
+        decoded.write.mode("overwrite").parquet(applied)
+        increments = per_key_sums(valid_reports(self.spark.read.schema(decoded.schema).parquet(applied)))
         self._publish(version, merged_serving(self.read(), increments), int(top))
         return self.read()
