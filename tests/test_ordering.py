@@ -21,3 +21,12 @@ def test_report_hours_in_clock_order(spark, data_dir):
     assert [r["hour"] for r in rows][:3] == ["12AM", "01AM", "02AM"]
     assert [r["hour"] for r in rows][11:14] == ["11AM", "12PM", "01PM"]
     assert [r["hour_of_day"] for r in rows] == list(range(24))
+
+
+def test_pivot_and_fill_building_blocks(spark, data_dir):
+    from faregauge.operators.report import (_report_cells, fill_hours, pivot_ridetypes, route_report,
+                                            route_slice)
+    serving = batch_jobs.serving_table_build(spark, str(data_dir / "sf0.01"))
+    route = dict(year="2019", month="December", daytype="Weekday", pickup="Fairhaven Park", dropoff="Verdant Reach")
+    by_blocks = fill_hours(_report_cells(pivot_ridetypes(route_slice(serving, **route), ["hour"]), []), spark)
+    assert [tuple(r) for r in by_blocks.collect()] == [tuple(r) for r in route_report(serving, **route).collect()]
