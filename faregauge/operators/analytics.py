@@ -184,3 +184,19 @@ def payment_tip_rates(taxi: DataFrame) -> DataFrame:
     share = F.when(F.col("trip_total_cents") != 0, F.col("tip_cents") / F.col("trip_total_cents"))
     return sums.select("year", "month_num", "payment_type", "trips", "tip_cents", "trip_total_cents",
                        share.alias("tip_share"))
+
+
+def area_activity_monthly(serving: DataFrame) -> DataFrame:
+    """Rides starting and ending in each named area, per period and ride type.
+
+    Each serving row is emitted once for its pickup side and once for its
+    dropoff side by a generator, then summed per area: one pass, no join.
+    Areas seen on one side only count 0 on the other.
+    """
+    sides = serving.select("year", "month", "ridetype", "num_rides", F.explode(F.array(
+        F.struct(F.lit("start").alias("side"), F.col("pickup_area").alias("area")),
+        F.struct(F.lit("end").alias("side"), F.col("dropoff_area").alias("area")),
+    )).alias("s")).select("year", "month", "ridetype", "num_rides", "s.side", "s.area")
+    return (sides.groupBy("year", "month", "ridetype", "area")
+            .agg(F.sum(F.when(F.col("side") == "start", F.col("num_rides")).otherwise(0)).alias("rides_started"),
+                 F.sum(F.when(F.col("side") == "end", F.col("num_rides")).otherwise(0)).alias("rides_ended")))

@@ -104,3 +104,8 @@ def company_price_per_mile(spark: SparkSession, folder: str) -> DataFrame:
 def payment_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly tip share of the trip total per payment type."""
     return analytics.payment_tip_rates(batch_layer(spark, folder).taxi_master())
+
+
+def area_activity_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides starting and ending in each named area per month and ride type."""
+    return analytics.area_activity_monthly(batch_layer(spark, folder).serving())
