@@ -200,3 +200,24 @@ def area_activity_monthly(serving: DataFrame) -> DataFrame:
     return (sides.groupBy("year", "month", "ridetype", "area")
             .agg(F.sum(F.when(F.col("side") == "start", F.col("num_rides")).otherwise(0)).alias("rides_started"),
                  F.sum(F.when(F.col("side") == "end", F.col("num_rides")).otherwise(0)).alias("rides_ended")))
+
+
+def route_price_gap_trend(serving: DataFrame) -> DataFrame:
+    """Monthly gap of rideshare minus taxi price per mile, per named route and hour.
+
+    Both day types are summed; a month appears when both ride types have a
+    trip total and positive miles there.  Prices are rounded to the cent as
+    in the route report, and the gap is the difference of the rounded prices.
+    """
+    by = ["pickup_area", "dropoff_area", "hour", "year", "month"]
+    priced = serving.filter(F.col("trip_total_cents").isNotNull() & (F.col("miles_tenths") > 0))
+    aggs = []
+    for rt, sfx in S.RIDE_TYPES.items():
+        for c in ("trip_total_cents", "miles_tenths"):
+            aggs.append(F.sum(F.when(F.col("ridetype") == rt, F.col(c))).alias(f"{c}_{sfx}"))
+    both = priced.groupBy(*by).agg(*aggs).filter(
+        F.col("miles_tenths_rs").isNotNull() & F.col("miles_tenths_taxi").isNotNull())
+    rs = rounded_cents("trip_total_cents_rs", "miles_tenths_rs", 10)
+    taxi = rounded_cents("trip_total_cents_taxi", "miles_tenths_taxi", 10)
+    return both.select(*by, (rs / 100).alias("price_per_mile_rs"), (taxi / 100).alias("price_per_mile_taxi"),
+                       ((rs - taxi) / 100).alias("gap"))

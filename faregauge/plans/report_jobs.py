@@ -109,3 +109,8 @@ def payment_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
 def area_activity_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Rides starting and ending in each named area per month and ride type."""
     return analytics.area_activity_monthly(batch_layer(spark, folder).serving())
+
+
+def route_price_gap_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rideshare-minus-taxi price per mile per named route and hour."""
+    return analytics.route_price_gap_trend(batch_layer(spark, folder).serving())
