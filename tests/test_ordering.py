@@ -24,9 +24,9 @@ def test_report_hours_in_clock_order(spark, data_dir):
 
 
 def test_pivot_and_fill_building_blocks(spark, data_dir):
-    from faregauge.operators.report import (_report_cells, fill_hours, pivot_ridetypes, route_report,
+    from faregauge.operators.report import (report_cells, fill_hours, pivot_ridetypes, route_report,
                                             route_slice)
     serving = batch_jobs.serving_table_build(spark, str(data_dir / "sf0.01"))
     route = dict(year="2019", month="December", daytype="Weekday", pickup="Fairhaven Park", dropoff="Verdant Reach")
-    by_blocks = fill_hours(_report_cells(pivot_ridetypes(route_slice(serving, **route), ["hour"]), []), spark)
+    by_blocks = fill_hours(report_cells(pivot_ridetypes(route_slice(serving, **route), ["hour"]), []), spark)
     assert [tuple(r) for r in by_blocks.collect()] == [tuple(r) for r in route_report(serving, **route).collect()]
