@@ -148,3 +148,28 @@ def test_publisher_restart_publishes_each_once(spark, data_dir, tmp_path):
     got = Counter(tuple(r) for r in publisher.published().collect())
     want = Counter(tuple(r) for r in accepted_messages(read_submissions(spark, path)).collect())
     assert got == want and max(got.values()) == 1
+
+
+def test_tail_applies_only_later_reports(spark, tmp_path):
+    from faregauge.streaming.speed_layer import tail_reports
+
+    # Reports made up for the test: offsets 1-2 exist before the stream starts, 3-4 arrive later.
+    def report(offset, hour):
+        value = ('{"ridetype":"taxi","pickup_community_area":"A","dropoff_community_area":"B","year":"2020",'
+                 f'"month":"May","hour":"{hour}","daytype":"Weekday","duration_seconds":60,"miles_tenths":1,'
+                 '"tip_cents":0,"trip_total_cents":100}')
+        return (offset, None, value)
+
+    schema = "msg_offset long, arrival_ts timestamp_ntz, value string"
+    landing = tmp_path / "topic"
+    spark.createDataFrame([report(1, "08AM"), report(2, "08AM")], schema).write.parquet(str(landing / "a"))
+    layer = SpeedLayer(spark, str(tmp_path / "speed"))
+    query = layer.start(tail_reports(spark, str(landing / "*")), "1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([report(3, "09AM"), report(4, "09AM")], schema).write.parquet(str(landing / "b"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = layer.totals().collect()
+    assert [(r["hour"], r["num_rides"]) for r in rows] == [("09AM", 2)]
