@@ -3,6 +3,8 @@
     rebuild INPUTS                 raw exports -> every batch output, ending in the serving table
     report INPUTS --year ... --month ... --daytype ... --pickup ... --dropoff ...
                                    print the 24-hour comparison of one route and period
+    refresh STORE AREAS --rideshare FILE... --taxi FILE...
+                                   add new trip files to an incrementally kept serving table
     speed TOPIC SPEED              run the speed layer over a message folder until it is caught up
     compact SPEED                  fold finished speed-layer batches into one total
 
@@ -26,6 +28,11 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("inputs")
     for part in ("year", "month", "daytype", "pickup", "dropoff"):
         report.add_argument(f"--{part}", required=True)
+    refresh = sub.add_parser("refresh")
+    refresh.add_argument("store")
+    refresh.add_argument("areas")
+    refresh.add_argument("--rideshare", nargs="*", default=[])
+    refresh.add_argument("--taxi", nargs="*", default=[])
     speed = sub.add_parser("speed")
     speed.add_argument("topic")
     speed.add_argument("speed")
@@ -35,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"faregauge-{args.command}").getOrCreate()
     from faregauge.plans import batch_jobs, report_jobs
+    from faregauge.plans.incremental import IncrementalServing
+    from faregauge.sources.tables import read_areas
     from faregauge.streaming.speed_layer import SpeedLayer, read_report_stream
 
     if args.command == "rebuild":
@@ -43,6 +52,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "report":
         report_jobs.route_report(spark, args.inputs, year=args.year, month=args.month, daytype=args.daytype,
                                  pickup=args.pickup, dropoff=args.dropoff).show(24, truncate=False)
+    elif args.command == "refresh":
+        store = IncrementalServing(spark, args.store, read_areas(spark, args.areas))
+        print(f"serving rows: {store.load(args.rideshare, args.taxi).count()}")
     elif args.command == "speed":
         SpeedLayer(spark, args.speed).run_available(read_report_stream(spark, args.topic))
     elif args.command == "compact":
