@@ -14,8 +14,10 @@ from faregauge import schemas as S
 
 def _read(spark: SparkSession, path: str, fmt: str, columnar_schema, text_columns, header: bool = True):
     if fmt == "csv":
+        # Exports quote with double quotes and escape a quote by doubling it.
         return (spark.read.schema(S.raw_text_schema(text_columns))
                 .option("header", header).option("mode", "PERMISSIVE")
+                .option("quote", '"').option("escape", '"')
                 .csv(path))
     return spark.read.schema(columnar_schema).format(fmt).load(path)
 

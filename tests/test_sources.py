@@ -40,3 +40,13 @@ def test_master_round_trip_in_orc(spark, tmp_path):
     write_master(df, str(tmp_path / "transit_orc"), "orc")
     back = read_master(spark, str(tmp_path / "transit_orc"), "orc")
     assert [tuple(r) for r in back.collect()] == [("01/02/2018", "W", 1, 2, 3)]
+
+
+def test_areas_csv_with_quotes_and_bom(spark, tmp_path):
+    from faregauge.sources.tables import read_areas
+
+    # A lookup made up for the test: byte-order mark, CRLF line ends, a quoted name with a comma and a quote.
+    path = tmp_path / "areas.csv"
+    path.write_bytes('﻿Hyde Park,41\r\n"Loop, the ""Center""",32\r\nCafé Quarter,77\r\n'.encode("utf-8"))
+    rows = [tuple(r) for r in read_areas(spark, str(path), "csv").collect()]
+    assert rows == [("Hyde Park", "41"), ('Loop, the "Center"', "32"), ("Café Quarter", "77")]
