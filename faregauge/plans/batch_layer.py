@@ -93,10 +93,10 @@ class BatchLayer:
         return hourly.stack_ridetypes(self.rideshare_hourly(), self.taxi_hourly())
 
     def comparison(self) -> DataFrame:
-        """Hourly totals side by side, saved for inspection."""
+        """Hourly totals side by side, saved and published as ``hourly_route_comparison``."""
         self._stage("hourly/comparison",
                     lambda: hourly.compare_hourly(self.rideshare_hourly(), self.taxi_hourly()))
-        return self._read("hourly/comparison")
+        return storage.publish_table(self._read("hourly/comparison"), "hourly_route_comparison")
 
     # Monthly totals --------------------------------------------------------
     def monthly_long(self) -> DataFrame:
