@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from faregauge import schemas as S
 from faregauge.operators.messages import encode_reports
 from faregauge.operators.submissions import intake
+from faregauge.streaming.speed_layer import MAX_FILES_PER_TRIGGER
 
 PUBLISHED_SCHEMA = "submission_id long, value string"
 
 
 def read_submission_stream(spark: SparkSession, source: str, name: str | None = None) -> DataFrame:
     """Submissions arriving as files in ``source`` (optionally only files called ``name``)."""
-    reader = spark.readStream.schema(S.SUBMISSION_SCHEMA)
+    reader = spark.readStream.schema(S.SUBMISSION_SCHEMA).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
     if name:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(source)
