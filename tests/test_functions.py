@@ -64,3 +64,10 @@ def test_key_round_trip(spark):
     assert [r[0] for r in keyed.collect()] == ["2020:May:Hyde Park", None]
     back = split_key(keyed.limit(1), parts).select(*parts).collect()[0]
     assert tuple(back) == ("2020", "May", "Hyde Park")
+
+
+def test_display_text(spark):
+    from faregauge.functions.measures import integer_text, two_decimals
+    got = one(spark, two_decimals(F.col("v")), "v double", [(5.43,), (0.0,), (-1.5,), (None,), (1234567.8,), (12.0,)])
+    assert got == ["5.43", "0.00", "-1.50", "-", "1234567.80", "12.00"]
+    assert one(spark, integer_text(F.col("n")), "n long", [(3,), (None,), (0,)]) == ["3", "-", "0"]
