@@ -1,0 +1,2 @@
+"""Structured Streaming: the submission publisher, the speed layer, running counters, compaction
+and the versioned serving upsert."""
