@@ -259,9 +259,10 @@ def _paired(members: DataFrame, wanted) -> DataFrame:
     return units.select("cluster", "unit", "s.*").join(blocks, ["cluster", "block"]).select("unit", "id", "known", "side")
 
 
-def class_components(documents: DataFrame, classes: DataFrame, width: int, similarity: tuple[int, int]) -> DataFrame:
-    """(id, root) for the classes that are linked with another one."""
-    keys = classes.select("id", "keys").mapInArrow(_first_meetings, "key long, id long, other long")
+def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame, width: int,
+                     similarity: tuple[int, int]) -> DataFrame:
+    """(id, root) for the classes that are linked with another one; ``offers`` has each class's part keys."""
+    keys = offers.mapInArrow(_first_meetings, "key long, id long, other long")
     first = F.min("id").over(Window.partitionBy("key"))
     meetings = keys.select("id", F.coalesce("other", first).alias("other")).where("id != other")
     clusters = stored(components(meetings.select(F.col("id").alias("a"), F.col("other").alias("b")))
@@ -269,9 +270,10 @@ def class_components(documents: DataFrame, classes: DataFrame, width: int, simil
     sizes = clusters.groupBy("cluster").count()
     members = stored(clusters.join(sizes, "cluster"), "cluster-members")
     wanted = bounded_broadcast(members.select("id").join(classes.select("id", "first_id", "digest", "check"), "id"))
-    described = documents.select("doc_id", "text", _set_columns(width, None)("text").alias("s"))
-    same = (F.col("doc_id") == F.col("first_id")) & (F.col("s.digest") == F.col("digest")) & (F.col("s.check") == F.col("check"))
-    texts = stored(described.join(wanted, same).select("id", "text").dropDuplicates(["id"]), "cluster-texts")
+    found = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("first_id"))
+    found = found.withColumn("s", _set_columns(width, None)("text"))
+    same = (F.col("s.digest") == F.col("digest")) & (F.col("s.check") == F.col("check"))
+    texts = stored(found.where(same).select("id", "text").dropDuplicates(["id"]), "cluster-texts")
 
     units = max(1, members.where(F.col("count") <= BLOCK).count() // BLOCK)
     small = members.where(F.col("count") <= BLOCK).select(
@@ -295,18 +297,17 @@ def similar_documents(documents: DataFrame, width: int = WORDS, similarity: tupl
     Null texts and texts without words have no shingles and are linked with nothing.  Rows
     without an id are reported but not compared.  Repeated rows share a component.
     """
-    ids = documents.where(F.col("doc_id").isNotNull())
-    described = ids.select("doc_id", _set_columns(width, similarity)("text").alias("s")).select("doc_id", "s.*")
-    classes = (described.where("n_shingles > 0").groupBy("digest", "check")
-               .agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys")))
+    described = stored(documents.select("doc_id", _set_columns(width, similarity)("text").alias("s")).select("doc_id", "s.*"), "shingle-sets")
+    compared = described.where("n_shingles > 0 and doc_id is not null")
+    classes = compared.groupBy("digest", "check").agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "shingle-classes")
-    roots = stored(class_components(ids, classes, width, similarity), "class-components")
+    offers = compared.withColumnRenamed("doc_id", "first_id").join(bounded_broadcast(classes), ["digest", "check", "first_id"]).select("id", "keys")
+    roots = stored(class_components(documents, classes, offers, width, similarity), "class-components")
     labels = classes.join(roots, "id", "left").select("digest", "check", "first_id", F.coalesce("root", "id").alias("root"))
     smallest = labels.groupBy("root").agg(F.min("first_id").alias("component"))
     labels = labels.join(smallest, "root").select(F.col("digest").alias("d"), F.col("check").alias("c"), "component")
-    sets = documents.select("doc_id", _set_columns(width, None)("text").alias("s")).select("doc_id", "s.*")
     same = (F.col("digest") == F.col("d")) & (F.col("check") == F.col("c")) & (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    return sets.join(labels, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return described.join(labels, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def without_near_copies(documents: DataFrame, width: int = WORDS, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:

@@ -10,11 +10,26 @@ from pyspark.sql import functions as F
 from faregauge.session import new_job_folder
 
 
+# Spark keeps shuffle files until the driver collects its garbage; with this, until the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` below the shared checkpoint folder and reads it back, which cuts its lineage."""
-    folder = new_job_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Writes ``df`` below the shared checkpoint folder and reads it back, which cuts its lineage.
+
+    The shuffle files behind the written table are freed, as later steps only read the table.
+    """
+    spark, folder = df.sparkSession, new_job_folder(df.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
