@@ -241,18 +241,27 @@ def _link(units: DataFrame, texts: DataFrame, width: int, similarity: tuple[int,
     return units.join(texts, "id").groupBy("unit").applyInArrow(walk, "a long, b long").where("a != b")
 
 
-def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Adds block to (cluster, id, known): blocks of large components hold nothing else, the others are mixed."""
+def _blocks(members: DataFrame) -> DataFrame:
+    """Adds block to (cluster, id, known, n_shingles): neighbours in size lie together.
+
+    Blocks of a large component hold nothing else; all other members of a cluster are mixed.
+    """
+    sizes = members.groupBy("known").count()
     own = members.join(sizes, "known").withColumn("pure", F.when(F.col("count") >= BLOCK, F.col("known")).otherwise(F.lit(-1)))
-    placed = ranked(own, ["cluster", "pure"], [F.xxhash64("id")], "place")
-    return placed.select("cluster", "id", "known", F.struct("pure", F.floor(F.col("place") / BLOCK).alias("part")).alias("block"))
+    size_class = F.least(F.floor(40 * F.log("n_shingles")), F.lit(511)).cast("long")
+    order = F.shiftleft(size_class, 54) + F.shiftrightunsigned(F.xxhash64("id"), 10)
+    placed = ranked(own, ["cluster", "pure"], [order], "place")
+    return placed.select("cluster", "id", "known", "n_shingles", F.struct("pure", F.floor(F.col("place") / BLOCK).alias("part")).alias("block"))
 
 
-def _paired(members: DataFrame, wanted) -> DataFrame:
-    """Units for pairs of a cluster's blocks x <= y that ``wanted`` keeps; a block may meet itself."""
-    blocks = stored(_blocks(members, members.groupBy("known").count()), "blocks")
-    names = blocks.select("cluster", "block").distinct()
-    pairs = names.withColumnRenamed("block", "x").join(names.withColumnRenamed("block", "y"), "cluster").where("x <= y").where(wanted)
+def _paired(members: DataFrame, wanted: str, similarity: tuple[int, int]) -> DataFrame:
+    """Units for pairs of a cluster's blocks x <= y that ``wanted`` keeps and whose sizes allow links."""
+    num, den = similarity
+    blocks = stored(_blocks(members), "blocks")
+    nodes = blocks.groupBy("cluster", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    x, y = (nodes.withColumnsRenamed({"block": n, "low": f"{n}_low", "high": f"{n}_high"}) for n in "xy")
+    pairs = x.join(y, "cluster").where("x <= y").where(wanted).where(
+        (den * F.col("x_high") >= num * F.col("y_low")) & (den * F.col("y_high") >= num * F.col("x_low")))
     units = pairs.select("cluster", F.xxhash64("cluster", "x", "y").alias("unit"), F.explode(F.array_distinct(F.array(
         F.struct(F.lit(0).alias("side"), F.col("x").alias("block")),
         F.struct(F.when(F.col("x") == F.col("y"), 0).otherwise(1).alias("side"), F.col("y").alias("block"))))).alias("s"))
@@ -268,7 +277,7 @@ def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame
     clusters = stored(components(meetings.select(F.col("id").alias("a"), F.col("other").alias("b")))
                       .select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
     sizes = clusters.groupBy("cluster").count()
-    members = stored(clusters.join(sizes, "cluster"), "cluster-members")
+    members = stored(clusters.join(sizes, "cluster").join(classes.select("id", "n_shingles"), "id"), "cluster-members")
     wanted = bounded_broadcast(members.select("id").join(classes.select("id", "first_id", "digest", "check"), "id"))
     found = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("first_id"))
     found = found.withColumn("s", _set_columns(width, None)("text"))
@@ -279,13 +288,13 @@ def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame
     small = members.where(F.col("count") <= BLOCK).select(
         F.pmod(F.xxhash64("cluster"), F.lit(units)).alias("unit"), "id", F.col("id").alias("known"), F.lit(0).alias("side"))
     links = stored(_link(small, texts, width, similarity), "links")
-    large = members.where(F.col("count") > BLOCK).select("cluster", "id", F.col("id").alias("known"))
+    large = members.where(F.col("count") > BLOCK).select("cluster", "id", "n_shingles", F.col("id").alias("known"))
     if not large.isEmpty():
-        near = _link(_paired(large, "x = y or x.part = 0"), texts, width, similarity)
+        near = _link(_paired(large, "y.part - x.part <= 1", similarity), texts, width, similarity)
         links = stored(links.union(near), "links")
         known = components(links).select(F.col("node").alias("id"), "root")
-        large = stored(large.join(known, "id", "left").select("cluster", "id", F.coalesce("root", "id").alias("known")), "large-clusters")
-        rest = _link(_paired(large, "x.pure != y.pure or x.pure = -1"), texts, width, similarity)
+        large = stored(large.join(known, "id", "left").select("cluster", "id", "n_shingles", F.coalesce("root", "id").alias("known")), "large-clusters")
+        rest = _link(_paired(large, "x.pure != y.pure or x.pure = -1", similarity), texts, width, similarity)
         roots = large.select(F.col("id").alias("a"), F.col("known").alias("b"))
         links = stored(links.union(rest).union(roots), "links")
     return components(links).select(F.col("node").alias("id"), "root")
@@ -299,9 +308,9 @@ def similar_documents(documents: DataFrame, width: int = WORDS, similarity: tupl
     """
     described = stored(documents.select("doc_id", _set_columns(width, similarity)("text").alias("s")).select("doc_id", "s.*"), "shingle-sets")
     compared = described.where("n_shingles > 0 and doc_id is not null")
-    classes = compared.groupBy("digest", "check").agg(F.min("doc_id").alias("first_id"))
+    classes = compared.groupBy("digest", "check", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "shingle-classes")
-    offers = compared.withColumnRenamed("doc_id", "first_id").join(bounded_broadcast(classes), ["digest", "check", "first_id"]).select("id", "keys")
+    offers = compared.withColumnRenamed("doc_id", "first_id").join(bounded_broadcast(classes.drop("n_shingles")), ["digest", "check", "first_id"]).select("id", "keys")
     roots = stored(class_components(documents, classes, offers, width, similarity), "class-components")
     labels = classes.join(roots, "id", "left").select("digest", "check", "first_id", F.coalesce("root", "id").alias("root"))
     smallest = labels.groupBy("root").agg(F.min("first_id").alias("component"))
