@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faregauge.llm.exact_dedup import exact_copies
 from faregauge.llm.licenses import license_report
@@ -13,6 +14,7 @@ from faregauge.llm.packing import packed
 from faregauge.llm.quality import quality_report
 from faregauge.llm.sharding import shard_documents
 from faregauge.llm.stages import read_documents
+from faregauge.llm.substrings import without_repeated_strings
 from faregauge.llm.training_order import training_order
 
 
@@ -59,3 +61,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
     return mix_report(read_documents(spark, folder))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings that earlier ones hold."""
+    cut = without_repeated_strings(read_documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

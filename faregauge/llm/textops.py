@@ -42,12 +42,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BASE = np.uint64(0x5851F42D4C957F2D)
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+BASE = np.uint64(0x5851F42D4C957F2D)
 
 
 def _powers(n: int) -> np.ndarray:
-    out = np.full(max(n, 1), _BASE, dtype=np.uint64)
+    out = np.full(max(n, 1), BASE, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -102,7 +102,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         size = lengths[low:high]
         first = np.cumsum(size) - size
         inner = np.arange(int(size.sum())) - np.repeat(first, size)
-        codes = _BYTE_CODES[data[inner + np.repeat(starts[low:high], size)]]
+        codes = BYTE_CODES[data[inner + np.repeat(starts[low:high], size)]]
         out[low:high] = np.add.reduceat(codes * powers[inner], first)
         low = high
     return mix(out + lengths.astype(np.uint64))
@@ -113,7 +113,7 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     n = max(0, len(words) - width + 1)
     out = np.zeros(n, dtype=np.uint64)
     for k in range(width):
-        out = out * _BASE + words[k : k + n]
+        out = out * BASE + words[k : k + n]
     return mix(out)
 
 
