@@ -22,19 +22,6 @@ MONTH_NAMES = [
 DAY_TYPES = {1: "Weekend", 2: "Weekday", 3: "Weekday", 4: "Weekday", 5: "Weekday", 6: "Weekday", 7: "Weekend"}
 
 
-def month_dim(spark: SparkSession) -> DataFrame:
-    """Twelve rows: month_num ('01') to month name ('January')."""
-    return spark.createDataFrame(
-        [(f"{i:02d}", name) for i, name in enumerate(MONTH_NAMES, start=1)],
-        "month_num string, month_name string",
-    )
-
-
-def daytype_dim(spark: SparkSession) -> DataFrame:
-    """Seven rows: day of week (1 = Sunday) to 'Weekday' or 'Weekend'."""
-    return spark.createDataFrame(sorted(DAY_TYPES.items()), "day int, daytype string")
-
-
 def month_name(month_num: Column) -> Column:
     """'01' -> 'January'; NULL or anything else -> NULL."""
     lookup = F.create_map(*chain.from_iterable(

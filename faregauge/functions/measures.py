@@ -11,11 +11,6 @@ def floor_units(total: Column, scale: int) -> Column:
     return F.floor(total * F.lit(scale)).cast("long")
 
 
-def to_fixed_units(sums: DataFrame, scales: dict[str, tuple[str, int]]) -> DataFrame:
-    """Floors summed decimals to longs: ``{new: (summed column, scale)}``, e.g. cents."""
-    return sums.withColumns({new: floor_units(F.col(src), scale) for new, (src, scale) in scales.items()})
-
-
 def joined_key(parts: list[str]) -> Column:
     """Joins key parts with ':'; any NULL part makes the key NULL."""
     pieces = []

@@ -13,11 +13,13 @@ from faregauge.operators.joins import bounded_broadcast
 def trip_id_duplicates(raw: DataFrame, ridetype: str) -> DataFrame:
     """Trip ids seen in two or more raw rows, with the number of distinct versions.
 
-    Grouping by every column first collapses exact repeats with a map-side
-    combine (NULLs group together, so two NULLs count as equal); the second
-    grouping by trip id then sees one row per version.
+    Repeated ids are found from the id column alone; only their rows are
+    then compared in full (NULLs group together, so two NULLs count as equal).
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    ids = raw.select("trip_id").groupBy("trip_id").count().filter("count > 1").select("trip_id")
+    named = raw.join(bounded_broadcast(ids), "trip_id", "left_semi")
+    unnamed = raw.filter(F.col("trip_id").isNull())
+    versions = named.unionByName(unnamed).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("trip_id").agg(
         F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
     return (per_id.filter(F.col("copies") >= 2)

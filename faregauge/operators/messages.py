@@ -17,6 +17,8 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # sorted order VARIANT keeps), text fields as strings, counters as 64-bit integers.
 VALID_REPORT_TYPE = "OBJECT<" + ", ".join(
     f"{f}: {'STRING' if f in S.REPORT_TEXT_FIELDS else 'BIGINT'}" for f in sorted(S.REPORT_FIELDS)) + ">"
+# Closes the array that a message is wrapped in; see ``parsed_message``.
+END_OF_MESSAGE = "end of message"
 DECODED_COLUMNS = ["msg_offset", "reject_reason"] + S.REPORT_FIELDS
 
 
@@ -26,6 +28,17 @@ def encode_reports() -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in S.REPORT_FIELDS]), {"ignoreNullFields": "false"})
 
 
+def parsed_message(value: Column) -> Column:
+    """The message as VARIANT, or NULL unless the whole text is one JSON value.
+
+    The JSON parser stops after the first value.  Inside an array with a
+    closing mark, text after the value breaks the array or moves the mark.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f', "{END_OF_MESSAGE}"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == END_OF_MESSAGE
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
@@ -49,7 +62,7 @@ def decode_reports(messages: DataFrame, value: str = "value") -> DataFrame:
     single well-formed object type and skip the per-field checks.
     """
     keep = [c for c in messages.columns if c not in S.REPORT_FIELDS and c != "reject_reason"]
-    parsed = messages.withColumn("_v", F.try_parse_json(F.col(value)))
+    parsed = messages.withColumn("_v", parsed_message(F.col(value)))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)

@@ -124,11 +124,6 @@ def distinct_pickup_areas(serving: DataFrame, one_partition: bool = False) -> Da
     return _ordered(serving.select(F.col("pickup_area").alias("area")).distinct(), [F.col("area")], one_partition)
 
 
-def list_areas(area_values: DataFrame, column: str = "area") -> DataFrame:
-    """A list of area names in ascending code-point order."""
-    return area_values.orderBy(column)
-
-
 def all_areas(serving: DataFrame, one_partition: bool = False) -> DataFrame:
     """Every area name seen as pickup or dropoff, ascending."""
     pickups = serving.select(F.col("pickup_area").alias("area"))

@@ -13,24 +13,32 @@ it twice over the same input leaves the same files.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faregauge.operators import hourly, ingest, monthly
-from faregauge.session import new_job_folder
+from faregauge.session import new_job_folder, shared_folder
 from faregauge.sources import storage
 from faregauge.sources.tables import InputFolder
+from faregauge.streaming import files
+
+INPUT_TABLES = ["rideshare_trips", "taxi_trips", "community_areas", "transit_ridership", "covid_daily"]
 
 
 class BatchLayer:
     """Stored batch outputs for one set of inputs, under ``root``."""
 
-    def __init__(self, spark: SparkSession, inputs: InputFolder, root: str):
+    def __init__(self, spark: SparkSession, inputs: InputFolder, root: str, store: str | None = None):
         self.spark = spark
         self.inputs = inputs
         self.root = root.rstrip("/")
+        self.store = store  # where finished rebuilds are published for other processes
+        self.complete = False  # True for a finished rebuild, whose stages are read as they are
+        if store and (done := files.numbered(files.child_names(spark, f"{store}/_published"), "v=")):
+            self.root, self.complete = f"{store}/v={done[-1]}", True
         self._built: set[str] = set()
         self._schemas: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
@@ -49,9 +57,12 @@ class BatchLayer:
             lock = self._locks.setdefault(name, threading.Lock())
         with lock:
             if name not in self._built:
-                df = make()
-                write(df, self.path(name))
-                self._schemas[name] = df.schema
+                if self.complete and files.exists(self.spark, f"{self.path(name)}/_SUCCESS"):
+                    self._schemas[name] = self.spark.read.parquet(self.path(name)).schema
+                else:
+                    df = make()
+                    write(df, self.path(name))
+                    self._schemas[name] = df.schema
                 self._built.add(name)
         return self.path(name)
 
@@ -148,10 +159,16 @@ class BatchLayer:
         ]
         with self._guard:
             self._built.clear()
+            self.complete = False
+            if self.store:  # a new version, so readers of the last one aren't disturbed
+                version = max(files.numbered(files.child_names(self.spark, self.store), "v="), default=-1) + 1
+                self.root = f"{self.store}/v={version}"
         with ThreadPoolExecutor(max_workers=max(len(w) for w in waves)) as pool:
             for wave in waves:
                 for future in [pool.submit(stage) for stage in wave]:
                     future.result()
+        if self.store:
+            files.touch(self.spark, f"{self.store}/_published/{self.root.rsplit('/', 1)[1]}")
         return self.serving()
 
 
@@ -162,11 +179,17 @@ _LAYERS_LOCK = threading.Lock()
 def batch_layer(spark: SparkSession, folder: str) -> BatchLayer:
     """The batch layer for the inputs in ``folder``, shared within this application.
 
-    Its outputs live in a fresh folder below ``spark.checkpoint.dir``; later
-    jobs of the same application reuse what earlier ones wrote.
+    A finished ``rebuild`` of unchanged inputs is read where it was published,
+    by any process whose ``spark.checkpoint.dir`` is the same.  Otherwise stages go
+    to a fresh folder that later jobs of the application reuse.  Inputs that
+    changed since then start a new layer.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    folder = folder.rstrip("/")
+    state = "|".join([folder, *(files.state_of(spark, f"{folder}/{name}.parquet") for name in INPUT_TABLES)])
+    key = (spark.sparkContext.applicationId, state)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    store = f"{shared.rstrip('/')}/batch-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
     with _LAYERS_LOCK:
         if key not in _LAYERS:
-            _LAYERS[key] = BatchLayer(spark, InputFolder(spark, folder), new_job_folder(spark, "batch"))
+            _LAYERS[key] = BatchLayer(spark, InputFolder(spark, folder), new_job_folder(spark, "batch"), store)
         return _LAYERS[key]

@@ -107,7 +107,10 @@ class IncrementalServing:
         for kind, (_, _, totals) in KINDS.items():
             if not files.exists(self.spark, f"{self.root}/trips/ridetype={kind}"):
                 continue
-            trips = self._trips(kind).filter(wanted).drop("load", "start_year", "start_month")
+            # A load left half done by an interrupted refresh isn't recorded and doesn't count.
+            current = self.spark.createDataFrame([(load_id(p),) for k, p in new if k == kind], "load string")
+            recorded = self.loaded().filter(F.col("ridetype") == kind).select(F.col("load_id").alias("load"))
+            trips = self._trips(kind).filter(wanted).join(recorded.union(current), "load", "left_semi").drop("load", "start_year", "start_month")
             hourly_parts.append(totals(trips).select(*hourly.HOURLY_COMMON))
         stacked = hourly_parts[0]
         for extra in hourly_parts[1:]:

@@ -17,6 +17,7 @@ from faregauge.operators.messages import decode_reports, rejected_reports
 from faregauge.plans.batch_layer import batch_layer
 from faregauge.plans.report_jobs import SAMPLE_ROUTE
 from faregauge.session import new_job_folder
+from faregauge.streaming import files
 from faregauge.streaming.speed_layer import (RunningCounters, SpeedLayer, merged_serving,
                                              publish_reports, read_report_stream)
 from faregauge.streaming.publisher import SubmissionPublisher, read_submission_stream
@@ -28,7 +29,8 @@ _SPEED_LOCK = threading.Lock()
 
 
 def _report_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_report_stream(spark, folder, name="ride_reports.parquet")
+    source, name = files.table_source(spark, f"{folder.rstrip('/')}/ride_reports.parquet")
+    return read_report_stream(spark, source, name=name)
 
 
 def ride_submission_intake(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +39,7 @@ def ride_submission_intake(spark: SparkSession, folder: str) -> DataFrame:
     raw = layer.inputs.submissions()
     rows = submissions.intake(raw, keep=("submitted_at",))
     accepted = rows.filter(F.col("reject_reason").isNull())
-    publish_reports(accepted, layer.path("topics/submitted_reports"), "submission_id", "submitted_at")
+    publish_reports(accepted, new_job_folder(spark, "submitted-reports"), "submission_id", "submitted_at")
     return rows.drop("submitted_at")
 
 
@@ -58,18 +60,18 @@ def ride_report_decode(spark: SparkSession, folder: str) -> DataFrame:
 def submission_stream_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Streams submissions as they arrive and publishes accepted ones as JSON messages."""
     publisher = SubmissionPublisher(spark, new_job_folder(spark, "submission-stream"))
-    publisher.run_available(read_submission_stream(spark, folder, "ride_submissions.parquet"), TRIGGER)
+    source, name = files.table_source(spark, f"{folder.rstrip('/')}/ride_submissions.parquet")
+    publisher.run_available(read_submission_stream(spark, source, name), TRIGGER)
     return publisher.published()
 
 
 def speed_layer(spark: SparkSession, folder: str) -> SpeedLayer:
-    """The speed layer fed by the report topic in ``folder``, consumed up to now."""
+    """The speed layer fed by the report topic in ``folder``, consumed up to now on every call."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     with _SPEED_LOCK:
         if key not in _SPEED:
-            layer = SpeedLayer(spark, new_job_folder(spark, "speed"))
-            layer.run_available(_report_stream(spark, folder), TRIGGER)
-            _SPEED[key] = layer
+            _SPEED[key] = SpeedLayer(spark, new_job_folder(spark, "speed"))
+        _SPEED[key].run_available(_report_stream(spark, folder), TRIGGER)
         return _SPEED[key]
 
 

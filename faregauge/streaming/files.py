@@ -28,6 +28,33 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def table_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """What a file stream must watch to read the table at ``path``: (folder, file name filter).
+
+    A table stored as a folder of part files is watched itself; for a single
+    file its parent is watched, and only files of its name are read.
+    """
+    fs, p = _fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return path, None
+    return path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]
+
+
+def state_of(spark: SparkSession, path: str) -> str:
+    """Size, number of files and time of change of a file or folder; empty when it is missing."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ""
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()}-{summary.getFileCount()}-{fs.getFileStatus(p).getModificationTime()}"
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Removes a folder; only for folders that the caller has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Creates an empty marker file (replacing one that exists)."""
     fs, p = _fs(spark, path)

@@ -3,7 +3,8 @@
 Files have no atomic increment, so every upsert writes a new version of the
 table (old counters plus new increments, with new keys inserted) and then
 publishes it by creating a marker.  Each version records the highest
-message offset it has applied; an upsert applies only messages above it, so
+message offset it has applied in each topic partition (``msg_partition``, 0 when
+messages have none); an upsert applies only messages above it, so
 re-running over applied messages changes nothing.  The decoded messages of
 each upsert are stored with its version: they are the record of what was
 applied, and the increments are summed from that stored table.
@@ -14,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregauge import schemas as S
 from faregauge.operators.messages import decode_reports, valid_reports
-from faregauge.sources import storage
 from faregauge.streaming import files
 from faregauge.streaming.speed_layer import merged_serving, per_key_sums
 
+APPLIED_SCHEMA = "msg_partition int, applied_through long"
+
 
 class ServingStore:
     """Versions of a serving table under ``root``; the highest published one is current."""
@@ -34,37 +37,43 @@ class ServingStore:
         marks = files.numbered(files.child_names(self.spark, f"{self.root}/_published"), "v=")
         return marks[-1] if marks else -1
 
-    def _publish(self, n: int, serving: DataFrame, applied_through: int) -> None:
-        storage.write_serving(serving, f"{self._version_path(n)}/data")
-        self.spark.createDataFrame([(applied_through,)], "applied_through long") \
-            .write.mode("overwrite").parquet(f"{self._version_path(n)}/applied")
+    def _publish(self, n: int, serving: DataFrame, applied: DataFrame) -> None:
+        # Key parts come from message text, so none of them is a partition folder's name.
+        (serving.dropna(subset=S.SERVING_PARTS).select("key", *S.SERVING_PARTS, *S.SERVING_COUNTERS)
+         .repartition("year", "month", "daytype", "pickup_area").sortWithinPartitions("year", "month", "daytype", "pickup_area")
+         .write.mode("overwrite").parquet(f"{self._version_path(n)}/data"))
+        applied.write.mode("overwrite").parquet(f"{self._version_path(n)}/applied")
         files.touch(self.spark, f"{self.root}/_published/v={n}")
 
     def initialize(self, batch_serving: DataFrame) -> DataFrame:
         """Version 0: the batch serving counters, no messages applied."""
         if self.current_version() < 0:
-            self._publish(0, batch_serving, -1)
+            self._publish(0, batch_serving, self.spark.createDataFrame([], APPLIED_SCHEMA))
         return self.read()
 
     def read(self) -> DataFrame:
-        return storage.read_serving(self.spark, f"{self._version_path(self.current_version())}/data")
+        path = f"{self._version_path(self.current_version())}/data"
+        return self.spark.read.schema(S.SERVING_SCHEMA).parquet(path).select("key", *S.SERVING_PARTS, *S.SERVING_COUNTERS)
 
-    def applied_through(self) -> int:
-        row = self.spark.read.schema("applied_through long") \
-            .parquet(f"{self._version_path(self.current_version())}/applied").first()
-        return int(row["applied_through"])
+    def applied(self) -> DataFrame:
+        """The highest applied offset of each topic partition."""
+        return self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self._version_path(self.current_version())}/applied")
 
     def upsert(self, messages: DataFrame) -> DataFrame:
-        """Applies every message above the recorded offset; returns the new table."""
-        done = self.applied_through()
-        fresh = messages.filter(F.col("msg_offset") > done)
-        top = fresh.agg(F.max("msg_offset").alias("top")).first()["top"]
-        if top is None:
-            return self.read()
+        """Applies every message above its partition's recorded offset; returns the new table."""
+        if "msg_partition" not in messages.columns:
+            messages = messages.withColumn("msg_partition", F.lit(0))
+        done = self.applied()
+        fresh = (messages.join(F.broadcast(done), "msg_partition", "left")  # a row per topic partition
+                 .filter(F.col("msg_offset") > F.coalesce("applied_through", F.lit(-1))).drop("applied_through"))
         version = self.current_version() + 1
-        applied = f"{self._version_path(version)}/messages"
+        path = f"{self._version_path(version)}/messages"
         decoded = decode_reports(fresh)
-        decoded.write.mode("overwrite").parquet(applied)
-        increments = per_key_sums(valid_reports(self.spark.read.schema(decoded.schema).parquet(applied)))
-        self._publish(version, merged_serving(self.read(), increments), int(top))
+        decoded.write.mode("overwrite").parquet(path)
+        stored = self.spark.read.schema(decoded.schema).parquet(path)
+        if stored.isEmpty():
+            return self.read()
+        tops = stored.select("msg_partition", F.col("msg_offset").alias("applied_through")).unionByName(done)
+        tops = tops.groupBy("msg_partition").agg(F.max("applied_through").alias("applied_through"))
+        self._publish(version, merged_serving(self.read(), per_key_sums(valid_reports(stored))), tops)
         return self.read()
