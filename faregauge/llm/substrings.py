@@ -39,12 +39,13 @@ def ranks_at(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def selected(ranks: np.ndarray, window: int) -> np.ndarray:
-    """For each run of ``window`` positions the place of its smallest rank, the first of equal ones."""
-    if len(ranks) < window:
-        return np.zeros(0, dtype=np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(ranks, window)
-    step = max(1, (1 << 22) // window)
-    return np.concatenate([np.argmin(views[k : k + step], axis=1) + np.arange(k, min(k + step, len(views))) for k in range(0, len(views), step)])
+    """The smallest rank of each run of ``window`` positions."""
+    done = 1
+    while done < window and len(ranks):
+        step = min(done, window - done)
+        ranks = np.minimum(ranks[:-step], ranks[step:])
+        done += step
+    return ranks
 
 
 def _rank_lists(choose: Callable[[np.ndarray, np.ndarray], np.ndarray], part: int):
@@ -63,14 +64,13 @@ def _rank_lists(choose: Callable[[np.ndarray, np.ndarray], np.ndarray], part: in
 
 def _first_round(data: np.ndarray, known: np.ndarray) -> np.ndarray:
     ranks = ranks_at(data, HALF)
-    return ranks[selected(ranks, LENGTH - HALF + 1)]
+    return selected(ranks, LENGTH - HALF + 1)
 
 
 def _second_round(data: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Ranks at full length of the positions whose selected half-length string other documents have."""
     ranks = ranks_at(data, HALF)
-    chosen = selected(ranks, LENGTH - HALF + 1)
-    return ranks_at(data, LENGTH)[np.isin(ranks[chosen], known)]
+    return ranks_at(data, LENGTH)[np.isin(selected(ranks, LENGTH - HALF + 1), known)]
 
 
 def _shared(texts: DataFrame, choose, earlier_only: bool, name: str) -> DataFrame:
