@@ -1,44 +1,51 @@
 """Removes strings of 50 bytes or more that an earlier document already holds.
 
 This is prefix doubling as in suffix-array construction, spread over Spark: positions get a rank that
-is equal exactly when the strings of the current length there are equal; positions whose rank no other document has
-are dropped, and the rest are ranked again at twice the length, up to the threshold.  Two things keep
-it small.  A rank is a 64-bit hash of the string, so it needs no global sort to be assigned.  The first round
-ranks only the positions that are smallest by hash in some window of neighbours: two equal strings of
-the threshold's length always select the same position.
+is equal exactly when the strings of the current length there are equal; positions whose rank occurs nowhere
+else are dropped, and the rest are ranked again at twice the length, up to the threshold.  Three
+things keep it small:
+
+* A rank is a 64-bit hash of the string, so it needs no global sort to be assigned.  A string is
+  removed by mistake with a chance of about one in 2^64 for each other string compared.
+* The first round ranks only positions that are smallest by hash in some window of neighbours:
+  two equal strings of the threshold's length always select the same position.
+* Documents are packed in order of doc_id.  A pack offers each rank once, however many of its documents
+  hold it, and the order of packs tells which comes first, so that ranks travel without ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from faregauge.llm.stages import stored
-from faregauge.llm.textops import BASE, BYTE_CODES, mix, slices
+from faregauge.llm.textops import BASE, BYTE_CODES, buffer_of, mix, per_row, slices, spans
 
 HALF = 25
 LENGTH = 2 * HALF
-PASSES = 4  # ranks are compared in as many ranges, one after the other, to bound the disk that a shuffle takes
+PACK_BYTES = 2 << 20  # text in a pack; a longer text is a pack of its own
+BUCKET_BYTES = 16 << 20  # text whose ranks are compared in one group
 
+_LISTS = "bucket long, pack long, ranks array<long>"
 
-def ranks_at(data: np.ndarray, length: int) -> np.ndarray:
-    """The rank of the string of ``length`` bytes at every position; doubles the length as far as it can."""
-    done, ranks = 1, BYTE_CODES[data]
-    while done < length and len(ranks):
-        step = min(done, length - done)  # the two halves may overlap
-        power = np.multiply.accumulate(np.full(step, BASE, dtype=np.uint64))[-1]
-        ranks = mix(ranks[: len(ranks) - step] * power + ranks[step:]) if len(ranks) > step else ranks[:0]
-        done += step
-    return ranks
+
+def half_ranks(data: np.ndarray) -> np.ndarray:
+    """The rank of the string of ``HALF`` bytes at every position."""
+    done, ranks, power = 1, BYTE_CODES[data], BASE
+    while done < HALF and len(ranks):
+        step = min(done, HALF - done)  # the two parts may overlap
+        if step < done:
+            power = np.multiply.accumulate(np.full(step, BASE, dtype=np.uint64))[-1]
+        ranks = ranks[:-step] * power + ranks[step:]
+        done, power = done + step, power * power
+    return mix(ranks)
 
 
-def selected(ranks: np.ndarray, window: int) -> np.ndarray:
+def smallest(ranks: np.ndarray, window: int) -> np.ndarray:
     """The smallest rank of each run of ``window`` positions."""
     done = 1
     while done < window and len(ranks):
@@ -48,84 +55,146 @@ def selected(ranks: np.ndarray, window: int) -> np.ndarray:
     return ranks
 
 
-def _rank_lists(choose: Callable[[np.ndarray, np.ndarray], np.ndarray], part: int):
-    """A function from texts and known ranks to the distinct chosen ranks of one range."""
-    def run(texts: pa.Array, known: pa.Array) -> pa.Array:
-        out = []
-        for low, high, data, offsets in slices(texts):
-            for k in range(high - low):
-                ranks = np.unique(choose(data[offsets[k] : offsets[k + 1]], known[low + k].values.to_numpy().view(np.uint64)))
-                out.append(ranks[ranks >> np.uint64(62) == part].view(np.int64))
-        ends = np.concatenate(([0], np.cumsum([len(x) for x in out]))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out) if out else np.zeros(0, dtype=np.int64)))
-
-    return arrow_udf(run, ArrayType(LongType()))
-
-
-def _first_round(data: np.ndarray, known: np.ndarray) -> np.ndarray:
-    ranks = ranks_at(data, HALF)
-    return selected(ranks, LENGTH - HALF + 1)
-
-
-def _second_round(data: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Ranks at full length of the positions whose selected half-length string other documents have."""
-    ranks = ranks_at(data, HALF)
-    return ranks_at(data, LENGTH)[np.isin(selected(ranks, LENGTH - HALF + 1), known)]
-
-
-def _shared(texts: DataFrame, choose, earlier_only: bool, name: str) -> DataFrame:
-    """(id, known): the chosen ranks of each text that another, or an earlier, document has too."""
-    found = None
-    for part in range(PASSES):
-        ranks = texts.select("id", F.explode(_rank_lists(choose, part)("text", "known")).alias("rank"))
-        shared = stored(ranks.groupBy("rank").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), name)
-        kept = ranks.join(shared, "rank").where("id > first" if earlier_only else "true")
-        lists = stored(kept.groupBy("id").agg(F.collect_list("rank").alias("known")), name)
-        found = lists if found is None else found.union(lists)
-    return stored(found.groupBy("id").agg(F.flatten(F.collect_list("known")).alias("known")), name)
-
-
-@arrow_udf(StructType([StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())]))
-def cut(texts: pa.Array, known: pa.Array) -> pa.Array:
-    """Removes every byte that a string with a known rank covers."""
-    removed, runs, kept = [], [], []
-    for low, high, data, offsets in slices(texts):
-        for k in range(high - low):
-            own = data[offsets[k] : offsets[k + 1]]
-            starts = np.flatnonzero(np.isin(ranks_at(own, LENGTH), known[low + k].values.to_numpy().view(np.uint64)))
-            change = np.zeros(len(own) + 1, dtype=np.int64)
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + LENGTH, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            removed.append(int(gone.sum()))
-            runs.append(int(np.diff(gone.astype(np.int8), prepend=0).clip(0).sum()))
-            kept.append(own[~gone].tobytes())
-    return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
-                                      names=["n_removed", "n_spans", "kept"])
+class Pack:
+    """The strings of ``LENGTH`` bytes of a pack's texts, in runs that select the same position."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.data, self.offsets = buffer_of(texts)
+        halves = half_ranks(self.data)
+        chosen = smallest(halves, LENGTH - HALF + 1)
+        rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self.offsets))[: len(chosen)]
+        whole = np.arange(len(chosen)) + LENGTH <= self.offsets[1:][rows]  # the string doesn't cross into the next text
+        new = np.ones(len(chosen), dtype=bool)
+        new[1:] = (chosen[1:] != chosen[:-1]) | (rows[1:] != rows[:-1]) | (whole[1:] != whole[:-1])
+        self.halves, starts = halves, np.flatnonzero(new)
+        lengths = np.diff(starts, append=len(chosen))
+        inside = whole[starts]
+        self.starts, self.lengths = starts[inside], lengths[inside]
+        self.chosen, self.rows = chosen[self.starts], rows[self.starts]
+
+    def strings(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place, text and rank at full length of every string in the marked runs."""
+        lengths = self.lengths[runs]
+        first = np.cumsum(lengths) - lengths
+        places = np.arange(int(lengths.sum())) + np.repeat(self.starts[runs] - first, lengths)
+        return places, np.repeat(self.rows[runs], lengths), mix(self.halves[places] * BASE + self.halves[places + HALF])
+
+
+def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def later(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(another owner has the key, a smaller owner has it) for each key."""
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+    first, last = owners[starts], owners[np.append(starts[1:], len(keys)) - 1] if len(keys) else owners
+    shared, after = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=bool)
+    shared[order], after[order] = (first != last)[group], owners > first[group]
+    return shared, after
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packs from (doc_id, text) in order of doc_id; rows with one id share a pack, named by its smallest id."""
+    held: list[pa.RecordBatch] = []
+
+    def pack() -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks()
+        ends = pa.array([0, len(table)], pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.concat_arrays(table.column(c).chunks)) for c in ("doc_id", "text")]
+        size = int(buffer_of(lists[1].values)[1][-1])
+        return pa.RecordBatch.from_arrays([table.column("doc_id").chunk(0).slice(0, 1), pa.array([size], pa.int64()), *lists],
+                                          names=["pack", "size", "ids", "texts"])
+
+    for batch in batches:
+        for low, high, _, _ in slices(batch.column("text"), PACK_BYTES):
+            rows = batch.slice(low, high - low)
+            if held and sum(b.nbytes for b in held) + rows.nbytes > PACK_BYTES and rows.column("doc_id")[0] != held[-1].column("doc_id")[-1]:
+                yield pack()
+                held = []
+            held.append(rows)
+    if held:
+        yield pack()
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array, list[np.ndarray]]]:
+    """(pack, ids, texts, sorted known ranks of each round) of every row."""
+    for batch in batches:
+        known = [batch.column(c) for c in batch.schema.names if c.startswith("known")]
+        for k in range(len(batch)):
+            ranks = [np.sort(c[k].values.to_numpy().view(np.uint64)) if c[k].is_valid else np.zeros(0, dtype=np.uint64) for c in known]
+            yield batch.column("pack")[k].as_py(), batch.column("ids")[k].values, batch.column("texts")[k].values, ranks
+
+
+def _lists(ranks: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Each group's number and its ranks, from ranks that lie together by group."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1 if not len(groups) else groups[0] - 1))
+    ends = np.append(starts, len(groups)).astype(np.int32)
+    return groups[starts], pa.ListArray.from_arrays(pa.array(ends), pa.array(ranks.view(np.int64)))
+
+
+def _shared(packs: DataFrame, choose: Callable[[Pack, list[np.ndarray]], np.ndarray], buckets: int, earlier: bool, name: str) -> DataFrame:
+    """(owner, ranks): the chosen ranks of each pack that another, or an earlier, pack has too."""
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, _, texts, known in _each(batches):
+            ranks = np.unique(choose(Pack(texts), known))
+            groups, lists = _lists(ranks, ((ranks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(np.full(len(groups), number)), lists], names=["bucket", "pack", "ranks"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        column = table.column("ranks").combine_chunks()
+        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+        ranks = column.flatten().to_numpy().view(np.uint64)
+        owners = np.repeat(table.column("pack").to_numpy(), np.diff(column.offsets.to_numpy()))
+        kept = later(ranks, owners)[earlier]
+        groups, lists = _lists(ranks[kept], owners[kept])
+        return pa.table({"owner": pa.array(groups), "ranks": lists})
+
+    found = packs.mapInArrow(offer, _LISTS).groupBy("bucket").applyInArrow(compare, "owner long, ranks array<long>")
+    return stored(found.groupBy("owner").agg(F.flatten(F.collect_list("ranks")).alias(name)), name)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Removes every byte that a string covers which an earlier pack, or an earlier text of the pack, holds."""
+    for _, ids, texts, (halves, strings) in _each(batches):
+        pack, numbers = Pack(texts), ids.to_numpy()
+        inner, _ = later(pack.chosen, numbers[pack.rows])
+        places, rows, ranks = pack.strings(inner | member(pack.chosen, halves))
+        gone = places[later(ranks, numbers[rows])[1] | member(ranks, strings)]
+        change = np.zeros(len(pack.data) + 1, dtype=np.int32)
+        change[gone] += 1
+        change[gone + LENGTH] -= 1
+        covered = np.cumsum(change[:-1]) > 0
+        runs = np.searchsorted(spans(covered, pack.offsets)[0], pack.offsets)
+        removed = per_row(covered, pack.offsets)
+        sizes = np.diff(pack.offsets)
+        ends = np.concatenate(([0], np.cumsum(sizes - removed))).astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(pack.data[~covered])])
+        yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(removed), pa.array(np.diff(runs)), kept],
+                                         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeated_strings(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept (binary): each text without what earlier documents hold.
 
     Earlier means a smaller doc_id.  Null texts are empty.  Rows without an id keep their text and
-    remove nothing elsewhere; rows that share an id don't remove from each other.  Of equal texts
-    only the first is compared, as the others are removed whole.
+    remove nothing elsewhere; rows that share an id don't remove from each other.
     """
-    none = F.array().cast("array<long>")
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("n_bytes", F.octet_length("text").cast("long"))
-    sums = stored(rows.select("doc_id", "n_bytes", F.sha2("text", 256).alias("sha")), "text-sums")
-    first = sums.where("doc_id is not null").groupBy("sha").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = stored(sums.join(first, "sha").where("doc_id > first").select(F.col("doc_id").alias("copy"), F.col("sha").alias("copy_sha")).distinct(), "copies")
-    marked = rows.withColumn("sha", F.sha2("text", 256))
-    same = (F.col("doc_id") == F.col("copy")) & (F.col("sha") == F.col("copy_sha"))
-    own = marked.join(copies, same, "left_anti")
-    texts = own.where(F.col("doc_id").isNotNull() & (F.col("n_bytes") >= LENGTH)).select(F.col("doc_id").alias("id"), "text")
-    halves = _shared(texts.withColumn("known", none), _first_round, False, "half-strings")
-    strings = _shared(texts.join(halves, "id"), _second_round, True, "strings")
-    rest = own.join(strings, F.col("doc_id") == F.col("id"), "left")
-    rest = rest.select("doc_id", "n_bytes", cut("text", F.coalesce("known", none)).alias("c")).select("doc_id", "n_bytes", "c.*")
-    long = F.col("n_bytes") >= LENGTH
-    whole = marked.join(copies, same, "left_semi").select(
-        "doc_id", "n_bytes", F.when(long, F.col("n_bytes")).otherwise(0).alias("n_removed"), long.cast("long").alias("n_spans"),
-        F.when(long, F.lit(b"")).otherwise(F.col("text").cast("binary")).alias("kept"))
-    return rest.unionByName(whole)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    ordered = rows.where("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    packs = stored(ordered.mapInArrow(_packed, "pack long, size long, ids array<long>, texts array<string>"), "text-packs")
+    buckets = 1 + (packs.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
+    halves = _shared(packs, lambda pack, known: pack.chosen, buckets, False, "known_halves")
+    packs = packs.join(halves, F.col("pack") == F.col("owner"), "left").drop("owner")
+    strings = _shared(packs, lambda pack, known: pack.strings(member(pack.chosen, known[0]))[2], buckets, True, "known_strings")
+    packs = packs.join(strings, F.col("pack") == F.col("owner"), "left").drop("owner")
+    cut = packs.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    none = F.lit(0).cast("long")
+    return cut.unionByName(rows.where("doc_id is null").select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), F.col("text").cast("binary").alias("kept")))
