@@ -9,8 +9,11 @@ things keep it small:
   removed by mistake with a chance of about one in 2^64 for each other string compared.
 * The first round ranks only positions that are smallest by hash in some window of neighbours:
   two equal strings of the threshold's length always select the same position.
-* Documents are packed in order of doc_id.  A pack offers each rank once, however many of its documents
-  hold it, and the order of packs tells which comes first, so that ranks travel without ids.
+* The strings around one selected position form a run.  Runs that are equal as a whole are settled by
+  one digest; only the first of each kind of run goes on to the second round, if there are several kinds.
+
+Documents are packed in order of doc_id.  A pack offers each rank once, however many of its documents
+hold it, and the order of packs tells which comes first.
 """
 
 from __future__ import annotations
@@ -28,20 +31,17 @@ from faregauge.llm.textops import BASE, BYTE_CODES, buffer_of, mix, per_row, sli
 HALF = 25
 LENGTH = 2 * HALF
 PACK_BYTES = 2 << 20  # text in a pack; a longer text is a pack of its own
-BUCKET_BYTES = 16 << 20  # text whose ranks are compared in one group
-
-_LISTS = "bucket long, pack long, ranks array<long>"
+BUCKET_BYTES = 4 << 20  # text whose ranks are compared in one group
 
 
 def half_ranks(data: np.ndarray) -> np.ndarray:
     """The rank of the string of ``HALF`` bytes at every position."""
-    done, ranks, power = 1, BYTE_CODES[data], BASE
+    done, ranks = 1, BYTE_CODES[data]
     while done < HALF and len(ranks):
         step = min(done, HALF - done)  # the two parts may overlap
-        if step < done:
-            power = np.multiply.accumulate(np.full(step, BASE, dtype=np.uint64))[-1]
+        power = np.multiply.accumulate(np.full(step, BASE, dtype=np.uint64))[-1]
         ranks = ranks[:-step] * power + ranks[step:]
-        done, power = done + step, power * power
+        done += step
     return mix(ranks)
 
 
@@ -66,10 +66,11 @@ class Pack:
         whole = np.arange(len(chosen)) + LENGTH <= self.offsets[1:][rows]  # the string doesn't cross into the next text
         new = np.ones(len(chosen), dtype=bool)
         new[1:] = (chosen[1:] != chosen[:-1]) | (rows[1:] != rows[:-1]) | (whole[1:] != whole[:-1])
-        self.halves, starts = halves, np.flatnonzero(new)
-        lengths = np.diff(starts, append=len(chosen))
-        inside = whole[starts]
-        self.starts, self.lengths = starts[inside], lengths[inside]
+        starts = np.flatnonzero(new)
+        self.ranks = mix(halves[: len(chosen)] * BASE + halves[HALF : HALF + len(chosen)])
+        digests = mix(np.add.reduceat(self.ranks, starts)) if len(starts) else self.ranks
+        lengths, inside = np.diff(starts, append=len(chosen)), whole[starts]
+        self.starts, self.lengths, self.digests = starts[inside], lengths[inside], digests[inside]
         self.chosen, self.rows = chosen[self.starts], rows[self.starts]
 
     def strings(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +78,7 @@ class Pack:
         lengths = self.lengths[runs]
         first = np.cumsum(lengths) - lengths
         places = np.arange(int(lengths.sum())) + np.repeat(self.starts[runs] - first, lengths)
-        return places, np.repeat(self.rows[runs], lengths), mix(self.halves[places] * BASE + self.halves[places + HALF])
+        return places, np.repeat(self.rows[runs], lengths), self.ranks[places]
 
 
 def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -132,41 +133,72 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa
             yield batch.column("pack")[k].as_py(), batch.column("ids")[k].values, batch.column("texts")[k].values, ranks
 
 
-def _lists(ranks: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Each group's number and its ranks, from ranks that lie together by group."""
-    starts = np.flatnonzero(np.diff(groups, prepend=-1 if not len(groups) else groups[0] - 1))
-    ends = np.append(starts, len(groups)).astype(np.int32)
-    return groups[starts], pa.ListArray.from_arrays(pa.array(ends), pa.array(ranks.view(np.int64)))
+def distinct(keys: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of the columns, sorted by the first one."""
+    order = np.lexsort((*others[::-1], keys)) if others else slice(None)
+    columns = [c[order] for c in (keys, *others)] if others else [np.sort(keys)]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return [c[new] for c in columns]
+
+
+def _lists(groups: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Each group's number and its lists, from rows that lie together by group."""
+    new = np.ones(len(groups), dtype=bool)
+    new[1:] = groups[1:] != groups[:-1]
+    starts = np.flatnonzero(new)
+    ends = pa.array(np.append(starts, len(groups)).astype(np.int32))
+    return [pa.array(groups[starts]), *(pa.ListArray.from_arrays(ends, pa.array(c.view(np.int64))) for c in columns)]
 
 
-def _shared(packs: DataFrame, choose: Callable[[Pack, list[np.ndarray]], np.ndarray], buckets: int, earlier: bool, name: str) -> DataFrame:
-    """(owner, ranks): the chosen ranks of each pack that another, or an earlier, pack has too."""
+def _answers(packs: DataFrame, buckets: int, offered: Callable, compared: Callable, columns: list[str], names: list[str]) -> DataFrame:
+    """``packs`` with lists of ranks, called ``names``, that comparing what all packs offer gives for each.
+
+    ``offered`` takes a pack and its known ranks and returns columns; ``compared`` takes these columns for one
+    range of ranks, and the packs they are from, and returns for each name a column and which of its rows to keep.
+    """
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, _, texts, known in _each(batches):
-            ranks = np.unique(choose(Pack(texts), known))
-            groups, lists = _lists(ranks, ((ranks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(np.full(len(groups), number)), lists], names=["bucket", "pack", "ranks"])
+            ranks = distinct(*offered(Pack(texts), known))
+            bucket, *lists = _lists(((ranks[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64), *ranks)
+            yield pa.RecordBatch.from_arrays([bucket, pa.array(np.full(len(bucket), number)), *lists], names=["bucket", "number", *columns])
 
     def compare(table: pa.Table) -> pa.Table:
-        column = table.column("ranks").combine_chunks()
-        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-        ranks = column.flatten().to_numpy().view(np.uint64)
-        owners = np.repeat(table.column("pack").to_numpy(), np.diff(column.offsets.to_numpy()))
-        kept = later(ranks, owners)[earlier]
-        groups, lists = _lists(ranks[kept], owners[kept])
-        return pa.table({"owner": pa.array(groups), "ranks": lists})
+        lists = [pa.concat_arrays(table.column(c).chunks) for c in columns]
+        owners = np.repeat(table.column("number").to_numpy(), np.diff(lists[0].offsets.to_numpy()))
+        out = []
+        for kind, (ranks, kept) in enumerate(compared(*(c.flatten().to_numpy().view(np.uint64) for c in lists), owners)):
+            owner, found = _lists(owners[kept], ranks[kept])
+            out.append(pa.table({"owner": owner, "kind": pa.array(np.full(len(owner), kind)), "found": found}))
+        return pa.concat_tables(out)
+
+    schema = ", ".join(["bucket long", "number long", *(f"{c} array<long>" for c in columns)])
+    parts = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = packs.mapInArrow(offer, schema).repartition(parts, "bucket").groupBy("bucket").applyInArrow(compare, "owner long, kind long, found array<long>")
+    lists = [F.flatten(F.collect_list(F.when(F.col("kind") == k, F.col("found")))).alias(n) for k, n in enumerate(names)]
+    answers = stored(found.groupBy("owner").agg(*lists), "shared-ranks")
+    return packs.join(answers, F.col("pack") == F.col("owner"), "left").drop("owner")
+
+
+def _compare_runs(chosen: np.ndarray, digests: np.ndarray, owners: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Runs that an earlier pack has as a whole, and first ones whose selected position other kinds of runs share."""
+    copied = later(digests, owners)[1]
+    return [(digests, copied), (digests, later(chosen, digests)[0] & ~copied)]
+
 
-    found = packs.mapInArrow(offer, _LISTS).groupBy("bucket").applyInArrow(compare, "owner long, ranks array<long>")
-    return stored(found.groupBy("owner").agg(F.flatten(F.collect_list("ranks")).alias(name)), name)
+def _compare_strings(ranks: np.ndarray, owners: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(ranks, later(ranks, owners)[1])]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removes every byte that a string covers which an earlier pack, or an earlier text of the pack, holds."""
-    for _, ids, texts, (halves, strings) in _each(batches):
+    for _, ids, texts, (copied, open_, strings) in _each(batches):
         pack, numbers = Pack(texts), ids.to_numpy()
-        inner, _ = later(pack.chosen, numbers[pack.rows])
-        places, rows, ranks = pack.strings(inner | member(pack.chosen, halves))
-        gone = places[later(ranks, numbers[rows])[1] | member(ranks, strings)]
+        whole = member(pack.digests, copied)
+        places, rows, ranks = pack.strings(~whole & later(pack.chosen, numbers[pack.rows])[0])
+        inner = places[later(ranks, numbers[rows])[1]]
+        places, _, ranks = pack.strings(member(pack.digests, open_))
+        gone = np.unique(np.concatenate([pack.strings(whole)[0], inner, places[member(ranks, strings)]]))
         change = np.zeros(len(pack.data) + 1, dtype=np.int32)
         change[gone] += 1
         change[gone + LENGTH] -= 1
@@ -187,13 +219,12 @@ def without_repeated_strings(documents: DataFrame) -> DataFrame:
     remove nothing elsewhere; rows that share an id don't remove from each other.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = rows.where("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, so that few bytes with much work aren't merged
+    ordered = rows.where("doc_id is not null").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     packs = stored(ordered.mapInArrow(_packed, "pack long, size long, ids array<long>, texts array<string>"), "text-packs")
     buckets = 1 + (packs.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
-    halves = _shared(packs, lambda pack, known: pack.chosen, buckets, False, "known_halves")
-    packs = packs.join(halves, F.col("pack") == F.col("owner"), "left").drop("owner")
-    strings = _shared(packs, lambda pack, known: pack.strings(member(pack.chosen, known[0]))[2], buckets, True, "known_strings")
-    packs = packs.join(strings, F.col("pack") == F.col("owner"), "left").drop("owner")
+    packs = _answers(packs, buckets, lambda pack, known: (pack.chosen, pack.digests), _compare_runs, ["chosen", "digests"], ["known_copied", "known_open"])
+    packs = _answers(packs, buckets, lambda pack, known: (pack.strings(member(pack.digests, known[1]))[2],), _compare_strings, ["ranks"], ["known_strings"])
     cut = packs.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     none = F.lit(0).cast("long")
     return cut.unionByName(rows.where("doc_id is null").select(
