@@ -101,23 +101,21 @@ class Parts:
 _SET = [StructField(c, LongType()) for c in ("n_shingles", "digest", "check")]
 
 
-def _set_columns(width: int, similarity: tuple[int, int] | None):
-    """A function from text to set size and 128-bit set digest, and the keys of its parts if a similarity is given."""
+def _set_columns(width: int, similarity: tuple[int, int]):
+    """A function from text to set size, 128-bit set digest and the keys of its parts."""
     def describe(texts: pa.Array) -> pa.Array:
-        parts = Parts(similarity) if similarity else None
+        parts = Parts(similarity)
         facts, keys = np.zeros((3, len(texts)), dtype=np.uint64), []
         for k, shingles in enumerate(shingle_sets(texts, width)):
             facts[:, k] = len(shingles), np.sum(mix(shingles)), np.sum(mix(shingles ^ _STEP))
-            if parts:
-                keys.append(parts.keys(shingles))
+            keys.append(parts.keys(shingles))
         out = {f.name: pa.array(v.view(np.int64)) for f, v in zip(_SET, facts, strict=True)}
-        if parts:
-            ends = np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32)
-            flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, dtype=np.int64)
-            out["keys"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+        ends = np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32)
+        flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, dtype=np.int64)
+        out["keys"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
         return pa.StructArray.from_arrays(list(out.values()), names=list(out))
 
-    return arrow_udf(describe, StructType(_SET + [StructField("keys", ArrayType(LongType()))] * bool(similarity)))
+    return arrow_udf(describe, StructType([*_SET, StructField("keys", ArrayType(LongType()))]))
 
 
 def _first_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,11 +276,10 @@ def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame
                       .select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
     sizes = clusters.groupBy("cluster").count()
     members = stored(clusters.join(sizes, "cluster").join(classes.select("id", "n_shingles"), "id"), "cluster-members")
-    wanted = bounded_broadcast(members.select("id").join(classes.select("id", "first_id", "digest", "check"), "id"))
-    found = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("first_id"))
-    found = found.withColumn("s", _set_columns(width, None)("text"))
-    same = (F.col("s.digest") == F.col("digest")) & (F.col("s.check") == F.col("check"))
-    texts = stored(found.where(same).select("id", "text").dropDuplicates(["id"]), "cluster-texts")
+    wanted = bounded_broadcast(members.select("id").join(classes.select("id", "first_id", "first_text"), "id"))
+    same = (F.col("doc_id") == F.col("first_id")) & (F.xxhash64("text") == F.col("first_text"))
+    found = documents.select("doc_id", "text").join(wanted, same)
+    texts = stored(found.select("id", "text").dropDuplicates(["id"]), "cluster-texts")
 
     units = max(1, members.where(F.col("count") <= BLOCK).count() // BLOCK)
     small = members.where(F.col("count") <= BLOCK).select(
@@ -306,11 +303,13 @@ def similar_documents(documents: DataFrame, width: int = WORDS, similarity: tupl
     Null texts and texts without words have no shingles and are linked with nothing.  Rows
     without an id are reported but not compared.  Repeated rows share a component.
     """
-    described = stored(documents.select("doc_id", _set_columns(width, similarity)("text").alias("s")).select("doc_id", "s.*"), "shingle-sets")
+    described = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _set_columns(width, similarity)("text").alias("s"))
+                       .select("doc_id", "text_hash", "s.*"), "shingle-sets")
     compared = described.where("n_shingles > 0 and doc_id is not null")
-    classes = compared.groupBy("digest", "check", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+    classes = compared.groupBy("digest", "check", "n_shingles").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    classes = classes.select("digest", "check", "n_shingles", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_text"))
     classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "shingle-classes")
-    offers = compared.withColumnRenamed("doc_id", "first_id").join(bounded_broadcast(classes.drop("n_shingles")), ["digest", "check", "first_id"]).select("id", "keys")
+    offers = compared.withColumnRenamed("doc_id", "first_id").join(bounded_broadcast(classes.select("digest", "check", "first_id", "id")), ["digest", "check", "first_id"]).select("id", "keys")
     roots = stored(class_components(documents, classes, offers, width, similarity), "class-components")
     labels = classes.join(roots, "id", "left").select("digest", "check", "first_id", F.coalesce("root", "id").alias("root"))
     smallest = labels.groupBy("root").agg(F.min("first_id").alias("component"))
