@@ -58,7 +58,7 @@ class Parts:
 
     Linked sets of sizes x and y differ in at most (x + y)(1 - s) / (1 + s) shingles, each of which spoils one
     part.  Sizes fall into bands with a fixed number of parts; a set also cuts itself for the next
-    bands that a larger partner may lie in.  A set with more empty parts than are spare also offers those.
+    bands that a larger partner may lie in.  Narrow bands keep parts long, and long parts are seldom equal by chance.  A set with more empty parts than are spare also offers those.
     """
 
     def __init__(self, similarity: tuple[int, int]) -> None:
@@ -73,10 +73,10 @@ class Parts:
     def _band(self, size: int) -> int:
         while not self.tops or self.tops[-1] < size:
             if self.tops:
-                top = max(self.tops[-1] + 1, self.tops[-1] * 8 // 5)
+                top = max(self.tops[-1] + 1, self.tops[-1] * 6 // 5)
             else:  # below this size only equal sets link
                 top = max([n for n in range(1, 200) if not self._differing(n)], default=1)
-            spare = 3 + self._differing(top) // 10
+            spare = 2 + self._differing(top) // 14
             parts = self._differing(top) + 1 + spare
             self.tops.append(top)
             self.spare.append(spare)
