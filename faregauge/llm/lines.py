@@ -3,7 +3,7 @@
 Passages are compared by their lower-cased words, so case, punctuation, spacing and the wrapping of lines
 don't hide a repeat.  Two kinds count:
 
-* whole lines of ``MIN_WORDS`` words;
+* whole neighbouring lines that have ``MIN_WORDS`` words together;
 * any ``PASSAGE_WORDS`` consecutive words, wherever in their lines they begin and end.
 
 Comparing the passage at every word of a corpus would take several times its size.  Equal passages
@@ -42,7 +42,10 @@ def _passages(sizes: list[np.ndarray], columns: list[list[np.ndarray]]) -> pa.Li
 
 @arrow_udf(_PASSAGES)
 def line_digests(texts: pa.Array) -> pa.Array:
-    """A 128-bit digest and the byte range of each line with ``MIN_WORDS`` words."""
+    """A 128-bit digest and the byte range of each line, and run of lines, with ``MIN_WORDS`` words.
+
+    Runs with ``PASSAGE_WORDS`` words are left out, as the passages of that length cover them.
+    """
     columns, sizes = [[] for _ in _PARTS], []
     for low, high, data, offsets in slices(texts):
         starts, ends = spans(NOT_NEWLINE[data], offsets)
@@ -54,7 +57,8 @@ def line_digests(texts: pa.Array) -> pa.Array:
         rows = np.searchsorted(offsets, starts, side="right") - 1
         lines = np.arange(len(starts))
         least = np.searchsorted(last, first + MIN_WORDS)
-        runs = (least == lines).astype(np.int64)
+        most = np.minimum(np.searchsorted(last, first + PASSAGE_WORDS), np.searchsorted(rows, rows, side="right"))
+        runs = np.maximum(np.maximum(most - least, 0), least == lines)
         a = np.repeat(lines, runs)
         b = np.repeat(least - (np.cumsum(runs) - runs), runs) + np.arange(len(a))
         counts = last[b] - first[a]

@@ -15,7 +15,7 @@ def passages(text):
     for k, (start, own_end) in enumerate(lines):
         for _, end in lines[k:]:
             inside = tuple(w for a, b, w in words if start <= a and b <= end)
-            if len(inside) >= MIN_WORDS and end == own_end:
+            if len(inside) >= MIN_WORDS and (end == own_end or len(inside) < PASSAGE_WORDS):
                 yield ("lines", inside), start, end
     for k in range(len(words) - PASSAGE_WORDS + 1):
         own = words[k : k + PASSAGE_WORDS]
@@ -79,6 +79,12 @@ def test_a_passage_inside_longer_lines_is_found(spark):
     assert removed_from(spark, *texts) == [(1, passage)]
 
 
+def test_short_lines_count_by_their_whole_run(spark):
+    wrapped = "\n".join(" ".join(f"w{n}x{k}" for k in range(12)) for n in range(3))
+    lone = " ".join(f"lone{k}" for k in range(12))
+    assert removed_from(spark, f"{lone}\none\n{wrapped}\ntwo", f"three\n{wrapped}\nfour\n{lone}") == [(1, wrapped)]
+
+
 def test_odd_rows(odd_documents):
     assert repeated_lines(odd_documents).count() == 0
     assert without_repeated_lines(odd_documents).columns == odd_documents.columns
