@@ -3,7 +3,8 @@
 Only the number of pieces of each token length matters for the plan, so the plan is made
 on a table of at most one row per length, whatever the corpus size.  Large lengths are sorted, cut into
 groups of equal cardinality and rounded up to their group's largest; sequences are then filled by
-configurations of up to four such sizes.  Actual lengths replace the rounded ones, and
+configurations of such sizes: the largest ones while more than three others fit, then the best three.
+Actual lengths replace the rounded ones, and
 small pieces go to the tightest sequence that still takes them.  Pieces
 are matched to the plan by their rank among the pieces of the same length.
 """
@@ -72,10 +73,21 @@ def linear_groups(lengths: np.ndarray, counts: np.ndarray, groups: int) -> list[
 
 
 def _configuration(sizes: np.ndarray, left: np.ndarray, first: int, rest: int) -> tuple[int, ...]:
-    """The groups, ``first`` included, whose rounded sizes fill a sequence best; up to three besides it."""
-    usable = np.flatnonzero((left > (np.arange(len(left)) == first)) & (sizes <= rest))
-    if not len(usable):
-        return (first,)
+    """The groups, ``first`` included, whose rounded sizes fill a sequence; no further one fits."""
+    out, left = [first], left.copy()
+    left[first] -= 1
+    while len(usable := np.flatnonzero((left > 0) & (sizes <= rest))):
+        more = [int(usable[0])] if 3 * sizes[usable[0]] < rest else _best_three(sizes, usable, rest)
+        for g in more:
+            if left[g]:
+                out.append(g)
+                left[g] -= 1
+                rest -= int(sizes[g])
+    return tuple(out)
+
+
+def _best_three(sizes: np.ndarray, usable: np.ndarray, rest: int) -> tuple[int, ...]:
+    """Up to three of the ``usable`` groups whose rounded sizes fill ``rest`` best."""
     own = sizes[usable]  # descending
     # fitting[room]: the place in own of the largest size that fits the room.
     fitting = np.searchsorted(-own, -np.arange(rest + 1), side="left")
@@ -91,11 +103,7 @@ def _configuration(sizes: np.ndarray, left: np.ndarray, first: int, rest: int) -
         a, b = divmod(int(three.argmax()), len(own))
         if three[a, b] > best and fitting[room[a, b]] < len(own):
             chosen = (int(usable[a]), int(usable[b]), int(usable[fitting[room[a, b]]]))
-    out = [first]
-    for g in chosen:
-        if left[g] > out.count(g):
-            out.append(g)
-    return tuple(out)
+    return chosen
 
 
 def plan_large(groups: list[list[tuple[int, int]]], capacity: int) -> Bins:

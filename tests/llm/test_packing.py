@@ -37,6 +37,18 @@ def test_plan_is_nearly_full():
     assert sum(n for n, _ in bins) <= 1.003 * (lengths * counts).sum() / 2048 + 1
 
 
+def test_sequences_take_as_many_middling_pieces_as_fit():
+    assert sum(n for n, _ in plan(np.array([300]), np.array([6000]))) == 1000
+    lengths, counts = np.unique(np.random.default_rng(2).integers(260, 401, 30_000), return_counts=True)
+    bins, used = plan(lengths, counts), defaultdict(int)
+    for count, inside in bins:
+        assert 0 < sum(inside) <= 2048
+        for length in inside:
+            used[length] += count
+    assert used == dict(zip(lengths.tolist(), counts.tolist(), strict=True))
+    assert sum(n for n, _ in bins) <= 1.02 * (lengths * counts).sum() / 2048 + 1
+
+
 def test_pieces_lie_gapless_in_their_sequences(spark):
     rng = random.Random(8)
     texts = [None, ""] + [" ".join(rng.choice(["alpha", "beta", "x"]) for _ in range(rng.randrange(60))) for _ in range(200)]
