@@ -1,7 +1,7 @@
 import random
 import re
 
-from faregauge.llm.licenses import PHRASES, license_report
+from faregauge.llm.licenses import NOTICES, PHRASES, license_report
 
 
 def plain(text):
@@ -29,6 +29,19 @@ def test_notices_are_found_with_small_changes(spark):
     assert {r["doc_id"]: r["score"] for r in rows}[3] == 0
 
 
+def test_notices_are_told_from_their_neighbours(spark):
+    cases = [(f"Some words before. {text}. And after.", label) for label, texts in NOTICES.items() for text in texts]
+    creative = "This work is licensed under a Creative Commons Attribution{} International License"
+    gpl = NOTICES["gpl-3.0"][1]
+    cases += [(creative.format("-NonCommercial-ShareAlike 4.0"), ""), (creative.format(" 3.0"), ""),
+              (creative.format("-Non-Commercial 4.0"), "cc-by-nc-4.0"), (gpl.replace("version 3", "version 2"), ""),
+              (gpl.replace("GNU", "GNU Lesser"), ""), (gpl.replace("GNU", "GNU Affero"), ""),
+              (NOTICES["gpl-3.0"][0].replace("3", "2"), ""), (NOTICES["mpl-2.0"][0].replace("2.0", "1.1"), "")]
+    rows = license_report(spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()
+    found = {r["doc_id"]: ",".join(x for x in r["labels"].split(",") if x not in PHRASES.values()) for r in rows}
+    assert found == {k: label for k, (_, label) in enumerate(cases)}
+
+
 def test_odd_rows(odd_documents):
     assert license_report(odd_documents).count() == 10
     assert license_report(odd_documents.limit(0)).count() == 0
