@@ -24,6 +24,7 @@ BLANK = byte_class((0x20, 0x20), (0x0A, 0x0A))
 SLICE_BYTES = 2 << 20
 CACHED_PIECES = 2_000_000  # the cache is emptied when it is full; about 80 MB
 END = 0  # id after each document
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 def default_ranks() -> str:
@@ -37,12 +38,13 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts to 16-bit ids; strings that look like special tokens are ordinary text."""
+    """Encodes texts to 16-bit ids; a special token written out in a text is its one id."""
 
     def __init__(self, ranks: str) -> None:
         with open(ranks, "rb") as lines:
             table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
+        table |= {token.encode(): rank for token, rank in SPECIAL.items()}
         self.bytes_of = np.zeros(max(table.values()) + 1, dtype=np.int64)
         for token, rank in table.items():
             self.bytes_of[rank] = len(token)
@@ -55,7 +57,7 @@ class Encoder:
         self.ids = np.array([END], dtype="<u2")
 
     def _encode(self, data: np.ndarray) -> np.ndarray:
-        return self.encoding.encode_to_numpy(data.tobytes().decode(), disallowed_special=()).astype("<u2")
+        return self.encoding.encode_to_numpy(data.tobytes().decode(), allowed_special="all").astype("<u2")
 
     def _learn(self, keys: np.ndarray, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
         """Encodes new pieces.  Those from a blank to a visible character keep their borders when joined."""

@@ -13,7 +13,6 @@ from faregauge.llm.tokens import default_ranks, encoder
 
 def reference_ids(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
 
 
