@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregauge.llm.alignment import aligned_documents
+from faregauge.llm.clustering import clustered
 from faregauge.llm.exact_dedup import exact_copies
 from faregauge.llm.licenses import license_report
+from faregauge.llm.line_runs import without_common_lines
 from faregauge.llm.lines import repeated_lines
 from faregauge.llm.mixing import mix_report
 from faregauge.llm.near_duplicates import similar_documents
@@ -67,3 +70,19 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings that earlier ones hold."""
     cut = without_repeated_strings(read_documents(spark, folder))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that three or more documents hold."""
+    rest = without_common_lines(read_documents(spark, folder).select("doc_id", "text"))
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact k-means clusters of all embeddings."""
+    return clustered(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary overlap in all documents."""
+    return aligned_documents(read_documents(spark, folder))
