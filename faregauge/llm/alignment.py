@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faregauge.llm.stages import stored
-from faregauge.llm.textops import byte_class, slices
+from faregauge.llm.textops import buffer_of, byte_class, slices
 
 FRAGMENT_BYTES = 1 << 16  # longer texts are cut into ranges of this size
 FANOUT = 8  # fragments joined in one step of the tree
-PACK_BYTES = 8 << 20  # documents whose pair counts are summed up and looked up together
+PACK_BYTES = 4 << 20  # documents whose pair counts are summed up and looked up together
+TOGETHER = 256  # words encoded at once
 VISIBLE = byte_class((0x21, 0x7E))
 NOT_BLANK = byte_class((0x21, 0x7E), (0x80, 0xFF))
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -40,7 +41,7 @@ B_BITS = 20  # a pair of ids is one number: A's id, then so many bits for B's
 _LONGS = pa.list_(pa.int64())
 #: A pack has a row for each document and one for all its words: their links, and how many documents hold each pair.
 PACK = pa.schema([("pack", pa.int64()), ("doc_id", pa.int64()), *[(c, pa.int64()) for c in COUNTS], ("groups_sha256", pa.string()),
-                  ("words", _LONGS), *[(c, _LONGS) for c in ("link_word", "link_pair", "link_times", "pairs", "docs")]])
+                  ("words", pa.list_(pa.int32())), ("link_word", pa.list_(pa.int32())), *[(c, _LONGS) for c in ("link_pair", "link_times", "pairs", "docs")]])
 #: A document's byte range: open ``head``, closed groups, and open ``tail``, which is null while no border was met.
 FRAGMENT = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int64()), ("head", pa.binary()), ("tail", pa.binary()),
                       ("whole", pa.bool_()), ("counts", _LONGS), ("groups", pa.string()), ("pairs", _LONGS), ("times", _LONGS)])
@@ -91,25 +92,48 @@ class Aligner:
         b = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(b)]
         self.bytes_a, self.bytes_b = pa.array(a, pa.large_binary()), pa.array(b, pa.large_binary())
+        self.size_a, self.size_b = (np.array([len(x) for x in own]) for own in (a, b))
+
+    def _encoded(self, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Ids of both tokenizers for each text (binary, from the space before its first word), and whether both give it back."""
+        plain = [t.decode() for t in texts.to_pylist()]
+        lists = ([np.array(e.ids, dtype=np.int64) for e in self.a.encode_batch_fast(plain, add_special_tokens=False)],
+                 [np.array(x, dtype=np.int64) for x in self.b.encode([t[1:] for t in plain], num_threads=1)])  # it puts the space back
+        same = np.ones(len(plain), dtype=bool)
+        for own, table in zip(lists, (self.bytes_a, self.bytes_b), strict=True):
+            back = _runs_joined(table.take(pa.array(np.concatenate(own))), np.concatenate(([0], np.cumsum([len(x) for x in own]))), b"")
+            same &= pc.equal(back, texts).to_numpy(zero_copy_only=False)
+        return *lists, same
 
     def words(self, words: pa.Array) -> Words:
-        """Aligns each word (binary, with the space before it)."""
-        texts = [w.decode() for w in words.to_pylist()]
-        ids, first, whole = [], [], np.ones(len(texts), dtype=bool)
-        lists = ([e.ids for e in self.a.encode_batch(texts, add_special_tokens=False)],
-                 self.b.encode([t[1:] for t in texts], num_threads=1) if texts else [])  # it puts the space back
-        for own, table in zip(lists, (self.bytes_a, self.bytes_b), strict=True):
-            first.append(np.concatenate(([0], np.cumsum([len(x) for x in own], dtype=np.int64))))
-            ids.append(np.fromiter((k for x in own for k in x), dtype=np.int64, count=first[-1][-1]))
-            back = _runs_joined(table.take(pa.array(ids[-1])), first[-1], b"")
-            whole &= pc.equal(back, words.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
-        for k in (0, 1):  # words that aren't whole have no tokens
-            sizes = np.diff(first[k])
-            ids[k] = ids[k][np.repeat(whole, sizes)]
-            first[k] = np.concatenate(([0], np.cumsum(sizes * whole)))
-        (a, b), (first_a, first_b) = ids, first
-        end_a = np.cumsum(pc.binary_length(self.bytes_a).to_numpy()[a], dtype=np.int64)
-        end_b = np.cumsum(pc.binary_length(self.bytes_b).to_numpy()[b], dtype=np.int64)
+        """Aligns each word (binary, with the space before it).
+
+        Neighbours whose seam is a border anyway are encoded together, which is faster.  If a tokenizer doesn't give such a
+        run back, its words are tried one by one.
+        """
+        data, offsets = buffer_of(words)
+        first, last = data[offsets[:-1]], data[offsets[1:] - 1]
+        second = data[np.minimum(offsets[:-1] + 1, max(len(data) - 1, 0))]
+        joins = VISIBLE[last[:-1]] & (first == 0x20)[1:] & NOT_BLANK[second[1:]] & (np.diff(offsets)[1:] > 1)
+        joins &= np.arange(1, len(words)) % TOGETHER > 0
+        runs = np.flatnonzero(np.concatenate(([True], ~joins)))[: len(words)]
+        ids_a, ids_b, whole = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], np.ones(len(words), dtype=bool)
+        if len(words):
+            some_a, some_b, same = self._encoded(_binary(data, offsets[runs]))
+            for k, (low, high) in enumerate(zip(runs.tolist(), [*runs[1:].tolist(), len(words)], strict=True)):
+                if same[k]:
+                    ids_a.append(some_a[k])
+                    ids_b.append(some_b[k])
+                elif high - low == 1:
+                    whole[low] = False  # such words have no tokens
+                else:
+                    own_a, own_b, whole[low:high] = self._encoded(words.slice(low, high - low).cast(pa.large_binary()))
+                    ids_a += [x for x, w in zip(own_a, whole[low:high], strict=True) if w]
+                    ids_b += [x for x, w in zip(own_b, whole[low:high], strict=True) if w]
+        a, b = np.concatenate(ids_a), np.concatenate(ids_b)
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        borders = np.concatenate(([0], np.cumsum(np.diff(offsets) * whole)))
+        first_a, first_b = (np.searchsorted(end, borders, side="right") for end in (end_a, end_b))
         common = np.intersect1d(end_a, end_b, assume_unique=True)
         # B tokens that overlap each A token: from the one that covers its first byte to that of its last.
         low = np.searchsorted(end_b, np.concatenate(([0], end_a[:-1]))[: len(a)], side="right")
@@ -119,10 +143,10 @@ class Aligner:
         pairs = (np.repeat(a, each) << B_BITS) + b[np.repeat(low, each) + inner]
         sides = []
         for own, end in ((a, end_a), (b, end_b)):
-            borders = np.searchsorted(end, common, side="right")
-            sides.append(_runs_joined(pa.array(own).cast(pa.large_string()), np.concatenate(([0], borders)), ","))
+            closes = np.concatenate(([0], np.searchsorted(end, common, side="right")))
+            sides.append(_runs_joined(pa.array(own).cast(pa.large_string()), closes, ","))
         groups = pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))
-        closed = np.searchsorted(common, np.concatenate(([0], end_a))[first_a], side="right")
+        closed = np.searchsorted(common, borders, side="right")
         text = _runs_joined(groups, closed, ";")
         counts = np.stack([np.diff(first_a), np.diff(first_b), np.diff(closed), np.diff(links[first_a])])
         return Words(whole, counts, text, links[first_a], pairs)
@@ -193,7 +217,7 @@ def pack_rows(number: int, doc_ids: pa.Array, data: np.ndarray, offsets: np.ndar
     row, used = row[whole[row]], word[whole[row]]
     own = np.concatenate(([0], np.cumsum(np.diff(borders) * whole))).astype(np.int32)
     yield _rows(PACK, len(whole), pack=np.full(len(whole), number), doc_id=doc_ids, groups_sha256=digests,
-                words=pa.ListArray.from_arrays(pa.array(own), pa.array(used)),
+                words=pa.ListArray.from_arrays(pa.array(own), pa.array(used.astype(np.int32))),
                 **{c: _row_sums(v[word], borders) * whole for c, v in zip(COUNTS, found.counts, strict=True)})
     # A document counts a pair once, however many of its words hold it.
     once = np.unique(row * n_words + used)
@@ -250,9 +274,9 @@ def _packs(documents: DataFrame, tokenizers: tuple[str, str]) -> DataFrame:
         tools, number = aligner(*tokenizers), TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = pc.fill_null(batch.column("text").cast(pa.string()), "")
-            texts = pc.binary_join_element_wise("", texts, " ")  # a separator between nothing and the text
-            for low, high, data, offsets in slices(texts, PACK_BYTES):
-                yield from pack_rows(number, batch.column("doc_id").slice(low, high - low), data, offsets, tools)
+            for low, high, *_ in slices(texts, PACK_BYTES):
+                own = pc.binary_join_element_wise("", texts.slice(low, high - low), " ")  # a separator between nothing and the text
+                yield from pack_rows(number, batch.column("doc_id").slice(low, high - low), *buffer_of(own), tools)
                 number += 1
 
     return documents.mapInArrow(make, from_arrow_schema(PACK))
