@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faregauge.functions.calendar import hour_of_day
+
 # MM/dd/yyyy hh:mm:ss AM|PM with two-digit fields.
 START_TIME_LAYOUT = (
     r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/[0-9]{4} "
@@ -47,3 +49,22 @@ def time_parts(start_time: Column) -> dict[str, Column]:
 def with_time_parts(trips, column: str = "start_time"):
     """Adds the time parts of ``column`` to a trip DataFrame."""
     return trips.withColumns(time_parts(F.col(column)))
+
+
+def start_hour(start_time: Column) -> Column:
+    """0 to 23 for a valid start time, else NULL."""
+    return hour_of_day(time_parts(start_time)["hour"])
+
+
+def start_second(start_time: Column) -> Column:
+    """Wall-clock seconds since 1970 of a valid start time, else NULL."""
+    days = F.datediff(start_date(start_time), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes, seconds = (F.substring(start_time, at, 2).try_cast("long") for at in (15, 18))
+    return ((days * 24 + start_hour(start_time)) * 60 + minutes) * 60 + seconds
+
+
+def wall_clock(second: Column) -> Column:
+    """The wall-clock time of ``start_second``; seconds after the year 9999 become its end."""
+    second = F.least(second, F.lit(253402300799))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.floor(second / 86400).cast("int"), F.lit(0), F.lit(0), F.pmod(second, F.lit(86400)).cast("decimal(18,6)"))

@@ -221,3 +221,21 @@ def route_price_gap_trend(serving: DataFrame) -> DataFrame:
     taxi = rounded_cents("trip_total_cents_taxi", "miles_tenths_taxi", 10)
     return both.select(*by, (rs / 100).alias("price_per_mile_rs"), (taxi / 100).alias("price_per_mile_taxi"),
                        ((rs - taxi) / 100).alias("gap"))
+
+
+def like_for_like_prices(serving: DataFrame) -> DataFrame:
+    """Each month's prices against a year earlier, on the routes and hours that both years have.
+
+    ``price_ratio`` is what the matched rides cost over what as many rides would have cost at last year's price per
+    ride, so a changed mix of trips doesn't pass for a price change.
+    """
+    slot = ["month", "daytype", "pickup_area", "dropoff_area", "hour", "ridetype"]
+    priced = serving.filter(F.col("trip_total_cents").isNotNull()).select("year", *slot, "trip_total_cents", "num_rides")
+    next_year = F.lpad((F.col("year").try_cast("int") + 1).cast("string"), 4, "0")
+    earlier = priced.select(next_year.alias("year"), *slot, (F.col("trip_total_cents") / F.col("num_rides")).alias("price_before"))
+    both = priced.join(earlier, ["year", *slot], "left")
+    matched = F.col("price_before").isNotNull()
+    sums = both.groupBy("year", "month", "ridetype").agg(
+        F.sum("num_rides").alias("num_rides"), F.coalesce(F.sum(F.when(matched, F.col("num_rides"))), F.lit(0)).alias("matched_rides"),
+        F.sum(F.when(matched, F.col("trip_total_cents"))).alias("now"), F.sum(F.col("num_rides") * F.col("price_before")).alias("before"))
+    return sums.select("year", "month", "ridetype", "num_rides", "matched_rides", F.when(F.col("before") != 0, F.col("now") / F.col("before")).alias("price_ratio"))

@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregauge.operators import hourly, ingest, monthly
+from faregauge.operators import hourly, ingest, monthly, trips
 from faregauge.session import new_job_folder, shared_folder
 from faregauge.sources import storage
 from faregauge.sources.tables import InputFolder
@@ -91,6 +91,45 @@ class BatchLayer:
         self._stage("master/areas", lambda: ingest.area_lookup(self.inputs.areas()))
         return storage.publish_table(self._read("master/areas"), "community_areas")
 
+    # Corrected trips -------------------------------------------------------
+    def master(self, ridetype: str) -> DataFrame:
+        return {"rideshare": self.rideshare_master, "taxi": self.taxi_master}[ridetype]()
+
+    def trip_versions(self, ridetype: str) -> DataFrame:
+        """The different rows of a master table, each with its number of copies."""
+        self._stage(f"versions/{ridetype}", lambda: trips.trip_versions(self.master(ridetype)))
+        return self._read(f"versions/{ridetype}")
+
+    def trips_once(self, ridetype: str) -> DataFrame:
+        """A master table in which every trip stands once; trips with differing versions are listed beside it."""
+        versions = self.trip_versions(ridetype)
+        self._stage(f"differing/{ridetype}", lambda: trips.differing_versions(versions))
+        self._stage(f"once/{ridetype}", lambda: trips.counted_once(versions))
+        return self._read(f"once/{ridetype}")
+
+    def differing_versions(self, ridetype: str) -> DataFrame:
+        self.trips_once(ridetype)
+        return self._read(f"differing/{ridetype}")
+
+    def tract_areas(self) -> DataFrame:
+        """The area of every census tract, learned from all trips of both types."""
+        self._stage("tracts", lambda: trips.tract_areas(self.rideshare_master(), self.taxi_master()))
+        return self._read("tracts")
+
+    def repaired_trips(self, ridetype: str) -> DataFrame:
+        """A master table with repaired area numbers; ``as_sent`` tells which trips needed no repair."""
+        self._stage(f"repaired/{ridetype}", lambda: trips.repair_areas(self.master(ridetype), self.tract_areas()))
+        return self._read(f"repaired/{ridetype}")
+
+    def corrected_serving(self) -> DataFrame:
+        """Serving counters of trips counted once and with repaired areas, stored like those of all rows."""
+        def rows() -> DataFrame:
+            once = {kind: trips.repair_areas(self.trips_once(kind), self.tract_areas()) for kind in ("rideshare", "taxi")}
+            stacked = hourly.stack_ridetypes(hourly.rideshare_hourly(once["rideshare"]), hourly.taxi_hourly(once["taxi"]))
+            return monthly.serving_rows(monthly.monthly_long(stacked, self.areas()))
+
+        return storage.read_serving(self.spark, self._stage("corrected/serving", rows, storage.write_serving))
+
     # Hourly totals ---------------------------------------------------------
     def rideshare_hourly(self) -> DataFrame:
         self._stage("hourly/rideshare", lambda: hourly.rideshare_hourly(self.rideshare_master()))
