@@ -2,7 +2,9 @@
 
     rebuild INPUTS                 raw exports -> every batch output, ending in the serving table
     report INPUTS --year ... --month ... --daytype ... --pickup ... --dropoff ...
-                                   print the 24-hour comparison of one route and period
+                                   print the 24-hour comparison of one route and period;
+                                   --published reads the published tables only
+    publish INPUTS                 build every batch output and publish it as a lasting table
     refresh STORE AREAS --rideshare FILE... --taxi FILE...
                                    add new trip files to an incrementally kept serving table
     speed TOPIC SPEED              run the speed layer over a message folder until it is caught up
@@ -28,6 +30,8 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("inputs")
     for part in ("year", "month", "daytype", "pickup", "dropoff"):
         report.add_argument(f"--{part}", required=True)
+    report.add_argument("--published", action="store_true", help="read the published tables only")
+    sub.add_parser("publish").add_argument("inputs")
     refresh = sub.add_parser("refresh")
     refresh.add_argument("store")
     refresh.add_argument("areas")
@@ -41,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"faregauge-{args.command}").getOrCreate()
-    from faregauge.plans import batch_jobs, report_jobs
+    from faregauge.plans import batch_jobs, published_jobs, report_jobs
     from faregauge.plans.incremental import IncrementalServing
     from faregauge.sources.tables import read_areas
     from faregauge.streaming.speed_layer import SpeedLayer, read_report_stream
@@ -50,8 +54,11 @@ def main(argv: list[str] | None = None) -> None:
         serving = batch_jobs.batch_layer_rebuild(spark, args.inputs)
         print(f"serving rows: {serving.count()}")
     elif args.command == "report":
-        report_jobs.route_report(spark, args.inputs, year=args.year, month=args.month, daytype=args.daytype,
-                                 pickup=args.pickup, dropoff=args.dropoff).show(24, truncate=False)
+        job = published_jobs.published_route_report if args.published else report_jobs.route_report
+        job(spark, args.inputs, year=args.year, month=args.month, daytype=args.daytype,
+            pickup=args.pickup, dropoff=args.dropoff).show(24, truncate=False)
+    elif args.command == "publish":
+        published_jobs.published_outputs(spark, args.inputs).show(truncate=False)
     elif args.command == "refresh":
         store = IncrementalServing(spark, args.store, read_areas(spark, args.areas))
         print(f"serving rows: {store.load(args.rideshare, args.taxi).count()}")

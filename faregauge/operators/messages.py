@@ -17,8 +17,6 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # sorted order VARIANT keeps), text fields as strings, counters as 64-bit integers.
 VALID_REPORT_TYPE = "OBJECT<" + ", ".join(
     f"{f}: {'STRING' if f in S.REPORT_TEXT_FIELDS else 'BIGINT'}" for f in sorted(S.REPORT_FIELDS)) + ">"
-# Closes the array that a message is wrapped in; see ``parsed_message``.
-END_OF_MESSAGE = "end of message"
 DECODED_COLUMNS = ["msg_offset", "reject_reason"] + S.REPORT_FIELDS
 
 
@@ -32,10 +30,12 @@ def parsed_message(value: Column) -> Column:
     """The message as VARIANT, or NULL unless the whole text is one JSON value.
 
     The JSON parser stops after the first value.  Inside an array with a
-    closing mark, text after the value breaks the array or moves the mark.
+    closing mark, text after the value breaks the array or moves the mark.  The mark is
+    a digest of the message, which no message can hold itself.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f', "{END_OF_MESSAGE}"]')))
-    whole = F.try_variant_get(wrapped, "$[1]", "string") == END_OF_MESSAGE
+    mark = F.sha2(value, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(', "'), mark, F.lit('"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == mark
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

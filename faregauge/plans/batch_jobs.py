@@ -70,11 +70,6 @@ def transit_hourly_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.with_transit(layer.comparison(), layer.transit_master())
 
 
-def monthly_route_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide monthly comparison per period, day type, named route and hour."""
-    return batch_layer(spark, folder).wide()
-
-
 def serving_table_build(spark: SparkSession, folder: str) -> DataFrame:
     """Serving counters, stored by year and month."""
     return batch_layer(spark, folder).serving()

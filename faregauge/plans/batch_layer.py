@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from faregauge.operators import hourly, ingest, monthly, trips
-from faregauge.session import new_job_folder, shared_folder
+from faregauge.session import lasting_folder, new_job_folder
 from faregauge.sources import storage
 from faregauge.sources.tables import InputFolder
 from faregauge.streaming import files
@@ -208,6 +208,7 @@ class BatchLayer:
                     future.result()
         if self.store:
             files.touch(self.spark, f"{self.store}/_published/{self.root.rsplit('/', 1)[1]}")
+            self.complete = True
         return self.serving()
 
 
@@ -226,8 +227,7 @@ def batch_layer(spark: SparkSession, folder: str) -> BatchLayer:
     folder = folder.rstrip("/")
     state = "|".join([folder, *(files.state_of(spark, f"{folder}/{name}.parquet") for name in INPUT_TABLES)])
     key = (spark.sparkContext.applicationId, state)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    store = f"{shared.rstrip('/')}/batch-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
+    store = f"{lasting_folder(spark)}/batch-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
     with _LAYERS_LOCK:
         if key not in _LAYERS:
             _LAYERS[key] = BatchLayer(spark, InputFolder(spark, folder), new_job_folder(spark, "batch"), store)

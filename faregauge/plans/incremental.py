@@ -1,18 +1,14 @@
 """Keeping the serving table current as new trip files arrive.
 
-Each trip file is typed once and stored under its own load folder,
-partitioned by the year and month of its start time.  A refresh then
-recomputes hourly and monthly totals for the touched months only, from
-every load stored so far (so each day's floor covers all of that day's
-trips), and overwrites just those year/month partitions of the serving
-table.  Files already recorded are skipped, so re-running a refresh with
-the same files changes nothing; a refresh interrupted before it records
-its files rewrites the same load folders and gives the same table.
+New trip files are typed in one pass and stored by the year and month of their start time.  A refresh then
+recomputes hourly and monthly totals for the touched months only, from all trips stored so far (so each day's
+floor covers all of that day's trips).  The new months and the record of the loaded files become visible
+together, in one step: an interrupted refresh leaves no trace, and files that are recorded are skipped.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +17,14 @@ from pyspark.sql import types as T
 from faregauge import schemas as S
 from faregauge.functions.timeparts import time_parts
 from faregauge.operators import hourly, ingest, monthly
-from faregauge.sources import storage, tables
+from faregauge.sources import tables
 from faregauge.streaming import files
+from faregauge.streaming.upsert import ServingStore
 
-KINDS = {"rideshare": (tables.read_rideshare, ingest.rideshare_master, hourly.rideshare_hourly),
-         "taxi": (tables.read_taxi, ingest.taxi_master, hourly.taxi_hourly)}
-LOAD_SCHEMA = "ridetype string, path string, load_id string"
-
-
-def load_id(path: str) -> str:
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+KINDS = {"rideshare": (tables.read_rideshare, ingest.rideshare_master, hourly.rideshare_hourly, S.RIDESHARE_RAW),
+         "taxi": (tables.read_taxi, ingest.taxi_master, hourly.taxi_hourly, S.TAXI_RAW)}
+FILES = "ridetype string, path string"
+PARTITIONS = ["refresh", "start_year", "start_month"]
 
 
 class IncrementalServing:
@@ -40,81 +34,56 @@ class IncrementalServing:
         self.spark = spark
         self.root = root.rstrip("/")
         self.areas = areas
+        self.store = ServingStore(spark, f"{self.root}/serving")
 
-    @property
-    def serving_path(self) -> str:
-        return f"{self.root}/serving"
+    def _refreshes(self) -> list[str]:
+        """The finished refreshes; whatever another one has written doesn't count."""
+        return self.store.manifest.read()[1].get("refreshes", [])
 
     def loaded(self) -> DataFrame:
         """The trip files recorded so far."""
-        if not files.exists(self.spark, f"{self.root}/loads"):
-            return self.spark.createDataFrame([], LOAD_SCHEMA)
-        return self.spark.read.schema(LOAD_SCHEMA).parquet(f"{self.root}/loads")
-
-    def _trip_schema(self, ridetype: str) -> T.StructType:
-        typed = ingest.rideshare_master if ridetype == "rideshare" else ingest.taxi_master
-        raw = S.RIDESHARE_RAW if ridetype == "rideshare" else S.TAXI_RAW
-        base = typed(self.spark.createDataFrame([], raw)).schema
-        return T.StructType(base.fields + [T.StructField(c, T.StringType()) for c in
-                                           ("load", "start_year", "start_month")])
-
-    def _store_load(self, ridetype: str, path: str, fmt: str) -> None:
-        read, master, _ = KINDS[ridetype]
-        typed = master(read(self.spark, path, fmt))
+        paths = [f"{self.root}/files/refresh={r}" for r in self._refreshes()]
+        return self.spark.read.schema(FILES).parquet(*paths) if paths else self.spark.createDataFrame([], FILES)
+
+    def _trips(self, ridetype: str, refreshes: list[str]) -> DataFrame:
+        _, master, _, raw = KINDS[ridetype]
+        fields = master(self.spark.createDataFrame([], raw)).schema.fields
+        schema = T.StructType(fields + [T.StructField(c, T.StringType()) for c in PARTITIONS])
+        folder = f"{self.root}/trips/ridetype={ridetype}"
+        if not files.exists(self.spark, folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(folder).where(F.col("refresh").isin(refreshes))
+
+    def _store_trips(self, ridetype: str, paths: list[str], fmt: str, refresh: str) -> set[tuple[str, str]]:
+        """Types new trips into folders by month, in one job; returns the months."""
+        read, master, _, _ = KINDS[ridetype]
         parts = time_parts(F.col("start_time"))
-        (typed.withColumns({"start_year": parts["year"], "start_month": parts["month_num"]})
-         .write.mode("overwrite").partitionBy("start_year", "start_month")
-         .parquet(f"{self.root}/trips/ridetype={ridetype}/load={load_id(path)}"))
-
-    def _trips(self, ridetype: str) -> DataFrame:
-        return self.spark.read.schema(self._trip_schema(ridetype)) \
-            .option("basePath", f"{self.root}/trips/ridetype={ridetype}") \
-            .parquet(f"{self.root}/trips/ridetype={ridetype}")
+        typed = master(read(self.spark, paths, fmt)).withColumns({"start_year": parts["year"], "start_month": parts["month_num"]})
+        folder = f"{self.root}/trips/ridetype={ridetype}/refresh={refresh}"
+        # Few files for each month, but a month with very many trips is split over several tasks.
+        typed.hint("rebalance", "start_year", "start_month").write.partitionBy("start_year", "start_month").parquet(folder)
+        years = [y for y in files.child_names(self.spark, folder) if y.startswith("start_year=") and "__HIVE" not in y]
+        return {(y.split("=", 1)[1], m.split("=", 1)[1]) for y in years
+                for m in files.child_names(self.spark, f"{folder}/{y}") if m.startswith("start_month=")}
 
     def load(self, rideshare_files: list[str] = (), taxi_files: list[str] = (), fmt: str = "parquet") -> DataFrame:
-        """Adds new trip files and rewrites the serving months they touch."""
-        done = {(r["ridetype"], r["path"]) for r in self.loaded().collect()}
-        new = [(kind, p) for kind, paths in (("rideshare", rideshare_files), ("taxi", taxi_files))
-               for p in paths if (kind, p) not in done]
-        if new:
-            for kind, p in new:
-                self._store_load(kind, p, fmt)
-            self._refresh_months(new)
-            self.spark.createDataFrame([(k, p, load_id(p)) for k, p in new], LOAD_SCHEMA) \
-                .write.mode("append").parquet(f"{self.root}/loads")
-        return storage.read_serving(self.spark, self.serving_path)
-
-    def _touched_months(self, new: list[tuple[str, str]]) -> list[tuple[str, str]]:
-        months = set()
-        for kind, p in new:
-            folder = f"{self.root}/trips/ridetype={kind}/load={load_id(p)}"
-            for y in files.child_names(self.spark, folder):
-                if not y.startswith("start_year=") or "__HIVE_DEFAULT_PARTITION__" in y:
-                    continue
-                for m in files.child_names(self.spark, f"{folder}/{y}"):
-                    if m.startswith("start_month="):
-                        months.add((y.split("=", 1)[1], m.split("=", 1)[1]))
-        return sorted(months)
-
-    def _refresh_months(self, new: list[tuple[str, str]]) -> None:
-        months = self._touched_months(new)
-        if not months:
-            return
+        """Adds new trip files and replaces the serving months they touch."""
+        given = self.spark.createDataFrame([("rideshare", p) for p in rideshare_files] + [("taxi", p) for p in taxi_files], FILES)
+        new = given.distinct().join(self.loaded(), ["ridetype", "path"], "left_anti").collect()
+        if not new:
+            return self.store.read()
+        refresh, months = uuid.uuid4().hex, set()
+        for kind in KINDS:
+            if paths := [r["path"] for r in new if r["ridetype"] == kind]:
+                months |= self._store_trips(kind, paths, fmt, refresh)
+        self.spark.createDataFrame(new, FILES).write.parquet(f"{self.root}/files/refresh={refresh}")
+        refreshes = [*self._refreshes(), refresh]
+        return self.store.replace(self._totals(refreshes, months), refreshes=refreshes)
+
+    def _totals(self, refreshes: list[str], months: set[tuple[str, str]]) -> DataFrame:
+        """Serving rows of the given months from the trips of all given refreshes."""
         wanted = F.lit(False)
-        for y, m in months:
+        for y, m in sorted(months):
             wanted = wanted | ((F.col("start_year") == y) & (F.col("start_month") == m))
-        hourly_parts = []
-        for kind, (_, _, totals) in KINDS.items():
-            if not files.exists(self.spark, f"{self.root}/trips/ridetype={kind}"):
-                continue
-            # A load left half done by an interrupted refresh isn't recorded and doesn't count.
-            current = self.spark.createDataFrame([(load_id(p),) for k, p in new if k == kind], "load string")
-            recorded = self.loaded().filter(F.col("ridetype") == kind).select(F.col("load_id").alias("load"))
-            trips = self._trips(kind).filter(wanted).join(recorded.union(current), "load", "left_semi").drop("load", "start_year", "start_month")
-            hourly_parts.append(totals(trips).select(*hourly.HOURLY_COMMON))
-        stacked = hourly_parts[0]
-        for extra in hourly_parts[1:]:
-            stacked = stacked.unionByName(extra)
-        rows = monthly.serving_rows(monthly.monthly_long(stacked, self.areas))
-        # Only the touched months are in ``rows``; partition overwrite leaves the others alone.
-        storage.write_serving(rows, self.serving_path, replace_partitions_only=True)
+        parts = [totals(self._trips(kind, refreshes).where(wanted).drop(*PARTITIONS)) for kind, (_, _, totals, _) in KINDS.items()]
+        return monthly.serving_rows(monthly.monthly_long(hourly.stack_ridetypes(*parts), self.areas))

@@ -6,6 +6,7 @@ The ride-report topic is read from ``ride_reports.parquet`` in ``folder``
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,13 @@ from faregauge.session import new_job_folder
 from faregauge.streaming import files
 from faregauge.streaming.speed_layer import (RunningCounters, SpeedLayer, merged_serving,
                                              publish_reports, read_report_stream)
+from faregauge.streaming.price_watch import PriceWatch, against_usual_prices
 from faregauge.streaming.publisher import SubmissionPublisher, read_submission_stream
 from faregauge.streaming.upsert import ServingStore
 
+LOG = logging.getLogger(__name__)
 TRIGGER = "2 seconds"
-_SPEED: dict[tuple[str, str], SpeedLayer] = {}
+_SPEED: dict[tuple[str, str], tuple[SpeedLayer, dict[str, str]]] = {}
 _SPEED_LOCK = threading.Lock()
 
 
@@ -66,13 +69,20 @@ def submission_stream_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speed_layer(spark: SparkSession, folder: str) -> SpeedLayer:
-    """The speed layer fed by the report topic in ``folder``, consumed up to now on every call."""
+    """The speed layer fed by the report topic in ``folder``, consumed up to now on every call.
+
+    New files of the topic are added.  A stream never reads a file twice, so when one was replaced or
+    removed, a new layer starts from the first message.
+    """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     with _SPEED_LOCK:
-        if key not in _SPEED:
-            _SPEED[key] = SpeedLayer(spark, new_job_folder(spark, "speed"))
-        _SPEED[key].run_available(_report_stream(spark, folder), TRIGGER)
-        return _SPEED[key]
+        now = files.entries(spark, f"{key[1]}/ride_reports.parquet")
+        layer, seen = _SPEED.get(key, (None, {}))
+        if layer is None or not seen.items() <= now.items():
+            layer = SpeedLayer(spark, new_job_folder(spark, "speed"))
+        layer.run_available(_report_stream(spark, folder), TRIGGER)
+        _SPEED[key] = layer, now
+        return layer
 
 
 def stream_running_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,4 +131,22 @@ def submitted_rides_merged(spark: SparkSession, folder: str) -> DataFrame:
     publish_reports(accepted, topic, "submission_id", "submitted_at")
     speed = SpeedLayer(spark, new_job_folder(spark, "submitted-speed"))
     speed.run_available(read_report_stream(spark, topic), TRIGGER)
+    for r in speed.rejected().collect():  # a row per reason
+        LOG.warning("%d submitted rides are in quarantine: %s", r["messages"], r["reject_reason"])
     return merged_serving(layer.serving(), speed.totals())
+
+
+def live_price_watch(spark: SparkSession, folder: str) -> DataFrame:
+    """Price per mile of streamed rides for each hour in which they arrived, against the usual price."""
+    watch = PriceWatch(spark, new_job_folder(spark, "price-watch"))
+    watch.run_available(_report_stream(spark, folder), TRIGGER)
+    return against_usual_prices(watch.current(), batch_layer(spark, folder).serving())
+
+
+def serving_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """What each load brought into a store of serving counters: both ride types' exports, then streamed reports."""
+    serving, store = batch_layer(spark, folder).serving(), ServingStore(spark, new_job_folder(spark, "serving-ledger"))
+    for ridetype in ("rideshare", "taxi"):
+        store.load(f"{ridetype}_trips", serving.filter(F.col("ridetype") == ridetype))
+    store.load("ride_reports", speed_layer(spark, folder).totals().withColumn("additional_charges_cents", F.lit(None).cast("long")))
+    return store.ledger()

@@ -54,6 +54,11 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The shared folder as later processes find it; Spark gives each session a folder of its own below it."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)).rstrip("/")
+
+
 def new_job_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"

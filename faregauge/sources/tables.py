@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faregauge import schemas as S
 
 
-def _read(spark: SparkSession, path: str, fmt: str, columnar_schema, text_columns, header: bool = True):
+def _read(spark: SparkSession, path: str | list[str], fmt: str, columnar_schema, text_columns, header: bool = True):
     if fmt == "csv":
         # Exports quote with double quotes and escape a quote by doubling it.
         return (spark.read.schema(S.raw_text_schema(text_columns))
@@ -22,12 +22,12 @@ def _read(spark: SparkSession, path: str, fmt: str, columnar_schema, text_column
     return spark.read.schema(columnar_schema).format(fmt).load(path)
 
 
-def read_rideshare(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_rideshare(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Raw rideshare trips, 21 columns."""
     return _read(spark, path, fmt, S.RIDESHARE_RAW, S.RIDESHARE_COLUMNS)
 
 
-def read_taxi(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_taxi(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Raw taxi trips, 23 columns."""
     return _read(spark, path, fmt, S.TAXI_RAW, S.TAXI_COLUMNS)
 

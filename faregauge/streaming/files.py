@@ -6,6 +6,11 @@ is atomic on every Hadoop file system, so readers never see half a write.
 
 from __future__ import annotations
 
+import hashlib
+import json
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -40,13 +45,25 @@ def table_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]
 
 
-def state_of(spark: SparkSession, path: str) -> str:
-    """Size, number of files and time of change of a file or folder; empty when it is missing."""
+def entries(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and time of change of a file, or of everything directly in a folder, by name; empty when it is missing."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
+        return {}
+    # One call for the whole list; a folder can hold many thousand files.
+    text = spark.sparkContext._jvm.scala.runtime.ScalaRunTime.stringOf(fs.listStatus(p))
+    found = re.findall(r"path=(.*?); isDirectory=\w+;(?: length=(\d+);)?.*?modification_time=(\d+)", text)
+    return {name.rsplit("/", 1)[-1]: f"{size}-{changed}" for name, size, changed in found}
+
+
+def state_of(spark: SparkSession, path: str) -> str:
+    """A text that changes with the names, sizes and times of change of a table's files; empty when it is missing."""
+    found = entries(spark, path)
+    if not found:
         return ""
-    summary = fs.getContentSummary(p)
-    return f"{summary.getLength()}-{summary.getFileCount()}-{fs.getFileStatus(p).getModificationTime()}"
+    fs, p = _fs(spark, path)
+    inner = fs.getContentSummary(p)  # also covers folders below
+    return hashlib.sha1(repr((sorted(found.items()), inner.getLength(), inner.getFileCount())).encode()).hexdigest()
 
 
 def delete(spark: SparkSession, path: str) -> None:
@@ -81,3 +98,42 @@ def numbered(names: list[str], prefix: str) -> list[int]:
         if n.startswith(prefix) and n[len(prefix):].isdigit():
             out.append(int(n[len(prefix):]))
     return sorted(out)
+
+
+class Manifest:
+    """Versions of one small JSON document under ``root``; the highest is current.
+
+    A version is written to a file of its own and then renamed into place.  Readers see the old document
+    or the new one, never a part, and of two writers that started from the same version, the second fails.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def version(self) -> int:
+        """The current version, or -1."""
+        versions = numbered([n.removesuffix(".json") for n in child_names(self.spark, self.root)], "v=")
+        return versions[-1] if versions else -1
+
+    def read(self) -> tuple[int, dict]:
+        """The current version and its document, which is empty at first."""
+        version = self.version()
+        if version < 0:
+            return version, {}
+        fs, p = _fs(self.spark, f"{self.root}/v={version}.json")
+        stream = fs.open(p)
+        try:
+            return version, json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def publish(self, after: int, document: dict) -> None:
+        """Makes ``document`` the version that follows ``after``."""
+        fs, draft = _fs(self.spark, f"{self.root}/draft-{uuid.uuid4().hex}")
+        _, place = _fs(self.spark, f"{self.root}/v={after + 1}.json")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(document).encode()))
+        stream.close()
+        if fs.exists(place) or not fs.rename(draft, place):
+            fs.delete(draft, False)
+            raise RuntimeError(f"another writer has published version {after + 1} under {self.root}; start again from it")

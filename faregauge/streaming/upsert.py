@@ -1,79 +1,157 @@
-"""Folding ride reports into the stored serving table as an upsert.
-
-Files have no atomic increment, so every upsert writes a new version of the
-table (old counters plus new increments, with new keys inserted) and then
-publishes it by creating a marker.  Each version records the highest
-message offset it has applied in each topic partition (``msg_partition``, 0 when
-messages have none); an upsert applies only messages above it, so
-re-running over applied messages changes nothing.  The decoded messages of
-each upsert are stored with its version: they are the record of what was
-applied, and the increments are summed from that stored table.
+"""Stored serving counters that grow by loads.
+
+Counters are kept in one set of files per month, and a manifest names the current files of every month.  A load
+writes its own counters, adds them to those of the months that it touches, and then publishes both with a new
+manifest in one step.  So an interrupted load leaves no trace, a repeated one changes nothing, readers finish on the files
+they opened, and any load can be undone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import copy
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregauge import schemas as S
+from faregauge.operators.joins import bounded_broadcast
 from faregauge.operators.messages import decode_reports, valid_reports
 from faregauge.streaming import files
-from faregauge.streaming.speed_layer import merged_serving, per_key_sums
+from faregauge.streaming.speed_layer import per_key_sums, sum_per_key
+
+COLUMNS = ["key", *S.SERVING_PARTS, *S.SERVING_COUNTERS]
 
-APPLIED_SCHEMA = "msg_partition int, applied_through long"
+
+def month_folder(year: str, month: str) -> str:
+    """The folder name of a month.  Year and month can be any text of a message, so the name is a digest."""
+    return hashlib.md5(f"{year}\n{month}".encode()).hexdigest()
 
 
 class ServingStore:
-    """Versions of a serving table under ``root``; the highest published one is current."""
+    """Serving counters under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    The manifest's document holds ``months`` (folder name to path), ``loads`` (name to its own months) and
+    ``applied`` (the highest message offset of each topic partition).
+    """
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.root}/versions/v={n}"
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+        self.manifest = files.Manifest(spark, f"{self.root}/manifest")
 
     def current_version(self) -> int:
-        marks = files.numbered(files.child_names(self.spark, f"{self.root}/_published"), "v=")
-        return marks[-1] if marks else -1
+        return self.manifest.version()
 
-    def _publish(self, n: int, serving: DataFrame, applied: DataFrame) -> None:
-        # Key parts come from message text, so none of them is a partition folder's name.
-        (serving.dropna(subset=S.SERVING_PARTS).select("key", *S.SERVING_PARTS, *S.SERVING_COUNTERS)
-         .repartition("year", "month", "daytype", "pickup_area").sortWithinPartitions("year", "month", "daytype", "pickup_area")
-         .write.mode("overwrite").parquet(f"{self._version_path(n)}/data"))
-        applied.write.mode("overwrite").parquet(f"{self._version_path(n)}/applied")
-        files.touch(self.spark, f"{self.root}/_published/v={n}")
+    def _open(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], S.SERVING_SCHEMA)
+        return self.spark.read.schema(S.SERVING_SCHEMA).parquet(*paths).select(*COLUMNS)
 
-    def initialize(self, batch_serving: DataFrame) -> DataFrame:
-        """Version 0: the batch serving counters, no messages applied."""
-        if self.current_version() < 0:
-            self._publish(0, batch_serving, self.spark.createDataFrame([], APPLIED_SCHEMA))
+    def _write(self, rows: DataFrame, kind: str) -> dict[str, str]:
+        """Stores counters by month, sorted by route; returns the path of each month."""
+        folder = f"{self.root}/{kind}/{uuid.uuid4().hex}"
+        month = F.md5(F.concat("year", F.lit("\n"), "month"))
+        (rows.dropna(subset=S.SERVING_PARTS).select(*COLUMNS, month.alias("in_month"))
+         .repartition("in_month", "daytype").sortWithinPartitions("in_month", "daytype", "pickup_area", "dropoff_area", "hour", "ridetype")
+         .write.partitionBy("in_month").parquet(folder))
+        names = [n for n in files.child_names(self.spark, folder) if n.startswith("in_month=")]
+        return {n.split("=", 1)[1]: f"{folder}/{n}" for n in names}
+
+    def read(self, year: str | None = None, month: str | None = None) -> DataFrame:
+        """The current counters, of one month only if it is given."""
+        months = self.manifest.read()[1].get("months", {})
+        if year is not None and month is not None:
+            months = {k: v for k, v in months.items() if k == month_folder(year, month)}
+        return self._open(sorted(months.values()))
+
+    def load(self, name: str, rows: DataFrame, **record: object) -> DataFrame:
+        """Adds counters under a name; does nothing if that name is loaded already.
+
+        Counters of a key add up, NULL counting as zero unless all are NULL.  ``record`` is published with the load.
+        """
+        version, old = self.manifest.read()
+        new = {"months": {}, "loads": {}, **copy.deepcopy(old)} | record
+        if name in new["loads"]:
+            return self.read()
+        own = self._write(rows, "loads")
+        shared = sorted(own.keys() & new["months"].keys())
+        new["months"] |= own
+        if shared:
+            both = self._open([old["months"][m] for m in shared] + [own[m] for m in shared])
+            new["months"] |= self._write(sum_per_key(both, S.SERVING_COUNTERS), "sums")
+        new["loads"][name] = own
+        self.manifest.publish(version, new)
         return self.read()
 
-    def read(self) -> DataFrame:
-        path = f"{self._version_path(self.current_version())}/data"
-        return self.spark.read.schema(S.SERVING_SCHEMA).parquet(path).select("key", *S.SERVING_PARTS, *S.SERVING_COUNTERS)
+    def undo(self, name: str) -> DataFrame:
+        """Takes a load out again: its months are summed anew from the other loads."""
+        version, new = self.manifest.read()
+        own = new["loads"].pop(name)
+        several = []
+        for month in own:
+            rest = [months[month] for months in new["loads"].values() if month in months]
+            del new["months"][month]
+            if len(rest) == 1:
+                new["months"][month] = rest[0]
+            several += rest if len(rest) > 1 else []
+        if several:
+            new["months"] |= self._write(sum_per_key(self._open(several), S.SERVING_COUNTERS), "sums")
+        self.manifest.publish(version, new)
+        return self.read()
+
+    def replace(self, rows: DataFrame, **record: object) -> DataFrame:
+        """Replaces the months that ``rows`` touch, together with ``record``, in one step.
+
+        For tables that are recomputed from their source month by month, and so can't be undone by load.
+        """
+        version, new = self.manifest.read()
+        new = {**new, "months": new.get("months", {}) | self._write(rows, "months"), **record}
+        self.manifest.publish(version, new)
+        return self.read()
+
+    def ledger(self) -> DataFrame:
+        """What each load brought per year and month: new keys, changed keys, rides and money.
 
-    def applied(self) -> DataFrame:
-        """The highest applied offset of each topic partition."""
-        return self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self._version_path(self.current_version())}/applied")
+        It is summed up from the loads' own counters, so it explains the current counters also after an undo.
+        """
+        loads = self.manifest.read()[1].get("loads", {})
+        paths = [p for months in loads.values() for p in months.values()]
+        folders = [(p.split("/")[-2], name, k) for k, (name, months) in enumerate(loads.items()) for p in list(months.values())[:1]]
+        names = self.spark.createDataFrame(folders, "folder string, load string, place int")
+        if not paths:
+            rows = self._open([]).withColumn("folder", F.lit(""))
+        else:
+            folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -3)
+            rows = self.spark.read.schema(S.SERVING_SCHEMA).parquet(*paths).select("*", folder.alias("folder"))
+        first = F.min("place").over(Window.partitionBy(*S.SERVING_PARTS))
+        seen = rows.join(bounded_broadcast(names), "folder").withColumn("new", F.col("place") == first)
+        return seen.groupBy("load", "year", "month").agg(
+            F.count_if("new").alias("keys_added"), F.count_if(~F.col("new")).alias("keys_changed"),
+            F.sum("num_rides").alias("rides_added"), F.sum("trip_total_cents").alias("trip_total_cents_added"))
+
+    # Ride reports ----------------------------------------------------------
+    def initialize(self, batch_serving: DataFrame) -> DataFrame:
+        """Loads the batch counters into an empty store."""
+        return self.load("batch", batch_serving)
 
     def upsert(self, messages: DataFrame) -> DataFrame:
-        """Applies every message above its partition's recorded offset; returns the new table."""
+        """Adds every valid report above the highest offset applied in its topic partition (``msg_partition``, or 0).
+
+        The decoded messages are stored too: they are the record of what was applied.
+        """
         if "msg_partition" not in messages.columns:
             messages = messages.withColumn("msg_partition", F.lit(0))
-        done = self.applied()
+        version, document = self.manifest.read()
+        applied = document.get("applied", {})
+        done = self.spark.createDataFrame([(int(k), v) for k, v in applied.items()], "msg_partition int, applied_through long")
         fresh = (messages.join(F.broadcast(done), "msg_partition", "left")  # a row per topic partition
                  .filter(F.col("msg_offset") > F.coalesce("applied_through", F.lit(-1))).drop("applied_through"))
-        version = self.current_version() + 1
-        path = f"{self._version_path(version)}/messages"
-        decoded = decode_reports(fresh)
-        decoded.write.mode("overwrite").parquet(path)
+        path, decoded = f"{self.root}/messages/{uuid.uuid4().hex}", decode_reports(fresh)
+        decoded.write.parquet(path)
         stored = self.spark.read.schema(decoded.schema).parquet(path)
-        if stored.isEmpty():
+        tops = {str(r["msg_partition"]): r["top"] for r in stored.groupBy("msg_partition").agg(F.max("msg_offset").alias("top")).collect()}
+        if not tops:
             return self.read()
-        tops = stored.select("msg_partition", F.col("msg_offset").alias("applied_through")).unionByName(done)
-        tops = tops.groupBy("msg_partition").agg(F.max("applied_through").alias("applied_through"))
-        self._publish(version, merged_serving(self.read(), per_key_sums(valid_reports(stored))), tops)
-        return self.read()
+        counters = per_key_sums(valid_reports(stored)).withColumn("additional_charges_cents", F.lit(None).cast("long"))
+        return self.load(f"messages-{version + 1}", counters, applied=applied | tops)

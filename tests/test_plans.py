@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from faregauge.plans import audit_jobs, batch_jobs, report_jobs
+from faregauge.plans import audit_jobs, batch_jobs, published_jobs, report_jobs
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
@@ -37,7 +37,7 @@ def test_hourly_scan_reads_only_needed_columns(spark, folder):
 
 
 @pytest.mark.parametrize("job", [
-    batch_jobs.hourly_route_comparison, batch_jobs.monthly_route_comparison, batch_jobs.serving_table_build,
+    batch_jobs.hourly_route_comparison, published_jobs.monthly_route_comparison, batch_jobs.serving_table_build,
     batch_jobs.transit_hourly_comparison, report_jobs.route_report, report_jobs.all_route_reports,
     report_jobs.requested_route_reports, report_jobs.report_request_validation, report_jobs.cheaper_ride_type,
     report_jobs.weekday_weekend_gap, report_jobs.busiest_routes_topk, report_jobs.daily_rides_vs_transit,

@@ -11,7 +11,8 @@ from faregauge.operators.report import route_report
 from faregauge.operators.submissions import scaled_number
 from faregauge.plans import batch_layer as batch
 from faregauge.plans import stream_jobs
-from faregauge.streaming.speed_layer import publish_reports, tail_reports
+from faregauge.streaming.price_watch import PriceWatch, against_usual_prices
+from faregauge.streaming.speed_layer import publish_reports, read_report_stream, tail_reports
 from faregauge.streaming.upsert import ServingStore
 from helpers import bag
 
@@ -110,3 +111,66 @@ def test_tail_keeps_its_first_start_and_topics_keep_messages(spark, tmp_path):
 def test_numbers_are_scaled_before_they_are_rounded(spark):
     df = spark.createDataFrame([("0.0049999999999999",), ("0.005",), ("123456789012345.5",), ("-4",), ("abc",)], "t string")
     assert [r[0] for r in df.select(scaled_number(df.t, 100, 7)).collect()] == [0, 1, 12345678901234550, -400, 7]
+
+
+def test_a_closing_mark_cannot_be_forged(spark):
+    good = GOOD % ("taxi", "2020", "08AM")
+    rows = [(0, f'{good}, "end of message"'), (1, f'{good}, "end of message"] junk'), (2, f"{good}, 1"), (3, good)]
+    decoded = decode_reports(spark.createDataFrame(rows, "msg_offset long, value string")).collect()
+    assert {r["msg_offset"]: r["reject_reason"] for r in decoded} == {0: "malformed", 1: "malformed", 2: "malformed", 3: None}
+
+
+def test_a_replaced_topic_file_is_noticed(spark, data_dir, tmp_path):
+    table = pq.read_table(data_dir / "sf0.001" / "ride_reports.parquet")
+    topic = str(tmp_path / "ride_reports.parquet")
+    for rows in (table.slice(0, len(table) // 2), table):
+        pq.write_table(rows, topic)
+        valid = decode_reports(spark.read.parquet(topic)).where("reject_reason is null").count()
+        assert sum(r["num_rides"] for r in stream_jobs.speed_layer_stream(spark, str(tmp_path)).collect()) == valid
+        rejected = stream_jobs.speed_layer(spark, str(tmp_path)).rejected().collect()
+        assert sum(r["messages"] for r in rejected) == len(rows) - valid > 0
+
+
+def _batch_rows(spark, year, *keys):
+    rows = [dict(key="", year=year, month="May", daytype="Weekday", pickup_area="A", dropoff_area=k, hour="08AM", ridetype="taxi",
+                 **dict.fromkeys(S.SERVING_COUNTERS, 3)) for k in keys]
+    return spark.createDataFrame(rows, S.SERVING_SCHEMA)
+
+
+def test_loads_are_undone_and_repeated_without_a_trace(spark, tmp_path):
+    def loaded(name, *loads):
+        store = ServingStore(spark, str(tmp_path / name))
+        for load in loads:
+            store.load(load, rows[load])
+        return store
+
+    rows = {"one": _batch_rows(spark, "2019", "x", "y"), "two": _batch_rows(spark, "2019", "y", "z").union(_batch_rows(spark, "2020", "x")),
+            "three": _batch_rows(spark, "2020", "x")}
+    store = loaded("all", "one", "two", "three", "two")
+    months = store.manifest.read()[1]["months"]
+    assert {(r["load"], r["year"]): tuple(r)[3:] for r in store.ledger().collect()} == {
+        ("one", "2019"): (2, 0, 6, 6), ("two", "2019"): (1, 1, 6, 6), ("two", "2020"): (1, 0, 3, 3), ("three", "2020"): (0, 1, 3, 3)}
+    opened = store.read()
+    before = bag(opened.collect())
+    for undone in rows:
+        rest = [name for name in rows if name != undone]
+        store = loaded(f"undo-{undone}", *rows)
+        assert bag(store.undo(undone).drop("key").collect()) == bag(loaded(f"without-{undone}", *rest).read().drop("key").collect())
+    store = loaded("all")
+    store.undo("three")
+    changed = store.manifest.read()[1]["months"]
+    assert sum(changed[m] != months[m] for m in months) == 1  # the other month keeps its files
+    assert bag(opened.collect()) == before
+
+
+def test_hours_are_watched_while_they_run(spark, tmp_path):
+    """Made-up reports arrive in three steps; the stream is stopped between them."""
+    watch = PriceWatch(spark, str(tmp_path / "watch"))
+    for step, minute in enumerate((5, 25, 59)):
+        rows = [(10 * step + k, GOOD % ("taxi", "2018", "11PM")) for k in range(step + 1)]
+        at = f"timestamp_ntz'2020-10-03 08:{minute:02d}:00' as arrival_ts"
+        spark.createDataFrame(rows, "msg_offset long, value string").selectExpr("msg_offset", at, "value").write.mode("append").parquet(str(tmp_path / "topic"))
+        watch.run_available(read_report_stream(spark, str(tmp_path / "topic")))
+        hour, = against_usual_prices(watch.current(), _batch_rows(spark, "2020", "x")).collect()
+        assert (str(hour["service_date"]), hour["hour"], hour["num_rides"], hour["price_per_mile"]) == ("2020-10-03", "08AM", (1, 3, 6)[step], 5.0)
+        assert hour["usual_price_per_mile"] is None  # the only usual rows are of weekdays

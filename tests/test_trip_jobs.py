@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from faregauge.functions.timeparts import start_second, wall_clock
+from faregauge.functions.timeparts import start_second
 from faregauge.operators.forecast import hourly_rides, ride_forecast
 from faregauge.operators.profile import column_profile
 from faregauge.operators.shifts import taxi_shifts, waits_after_dropoff
@@ -118,12 +118,13 @@ def test_price_estimates_cover_every_route_within_the_allowed_error(spark, data_
     rows = {tuple(r)[:4]: r for r in trip_jobs.route_price_estimates(spark, folder).collect()}
     assert len(rows) == 2 * 24 * layer.areas().count() ** 2
     for kind in ("rideshare", "taxi"):
-        trips = trip_jobs._named_trips(layer, kind).withColumn("at", wall_clock(start_second(F.col("start_time")))).where("trip_total is not null and at is not null").toPandas()
+        trips = trip_jobs._named_trips(layer, kind).withColumn("at", start_second(F.col("start_time"))).where("trip_total is not null and at is not null").toPandas()
         trips = trips.assign(price=trips["trip_total"].astype(float))
-        past, later = trips[trips["at"] < datetime(2020, 12, 1)], trips[trips["at"] >= datetime(2020, 12, 1)]
+        first = (date(2020, 12, 1) - date(1970, 1, 1)).days * 86400
+        past, later = trips[trips["at"] < first], trips[(trips["at"] >= first) & (trips["at"] < first + 31 * 86400)]
         routes = past.groupby(["pickup_area", "dropoff_area"])["price"].agg(["count", "mean"])
         routes = routes[routes["count"] >= 100]["mean"].to_dict()
-        estimates = [rows[kind, r.pickup_area, r.dropoff_area, r.at.hour]["price_estimate"] for r in later.itertuples()]
+        estimates = [rows[kind, r.pickup_area, r.dropoff_area, r.at // 3600 % 24]["price_estimate"] for r in later.itertuples()]
         simple = [routes.get((r.pickup_area, r.dropoff_area), past["price"].mean()) for r in later.itertuples()]
         assert sum(r["past_rides"] for k, r in rows.items() if k[0] == kind) == len(past)
         assert _root_mean_square(later["price"] - estimates) <= 1.05 * _root_mean_square(later["price"] - simple)
