@@ -5,6 +5,8 @@ Documents link when the Jaccard similarity of their shingle sets reaches a thres
 1. Equal sets are one class; one text of each class goes on.
 2. The shingle universe is cut into more parts than a linked pair can differ in, so a linked
    pair has an equal part.  Classes that share a part form clusters; nothing else is compared.
+   Chance equalities chain unrelated classes into large clusters.  A linked pair has an equal part however the
+   universe is cut, so large clusters are cut again in other ways, which breaks most of these chains.
 3. A cluster's texts are hung into a signature tree: nodes hold the OR of their bitmaps and
    their range of set sizes.  Walking the tree against itself drops every pair of
    nodes whose largest possible overlap is too small; the pairs left are compared exactly.
@@ -32,6 +34,7 @@ WORDS = 5
 SIMILARITY = (80, 100)  # numerator and denominator
 BLOCK = 256  # classes in a block
 FANOUT = 4
+REFINEMENTS = 3  # further ways to cut the shingle universe, tried on clusters that are still large
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,11 +61,14 @@ class Parts:
 
     Linked sets of sizes x and y differ in at most (x + y)(1 - s) / (1 + s) shingles, each of which spoils one
     part.  Sizes fall into bands with a fixed number of parts; a set also cuts itself for the next
-    bands that a larger partner may lie in.  Narrow bands keep parts long, and long parts are seldom equal by chance.  A set with more empty parts than are spare also offers those.
+    bands that a larger partner may lie in.  Narrow bands keep parts long, and long parts are seldom equal by chance.
+    There are spare parts, so each set leaves out its smallest ones: of the equal parts of a linked pair, the
+    larger ones are offered by both.  ``seed`` chooses how the shingle universe is ordered before it is cut.
     """
 
-    def __init__(self, similarity: tuple[int, int]) -> None:
+    def __init__(self, similarity: tuple[int, int], seed: int = 0) -> None:
         self.num, self.den = similarity
+        self.seed = np.uint64(seed)
         self.tops: list[int] = []
         self.borders: list[np.ndarray] = []
         self.spare: list[int] = []
@@ -76,7 +82,7 @@ class Parts:
                 top = max(self.tops[-1] + 1, self.tops[-1] * 6 // 5)
             else:  # below this size only equal sets link
                 top = max([n for n in range(1, 200) if not self._differing(n)], default=1)
-            spare = 2 + self._differing(top) // 14
+            spare = 2 + self._differing(top) // 4
             parts = self._differing(top) + 1 + spare
             self.tops.append(top)
             self.spare.append(spare)
@@ -86,6 +92,8 @@ class Parts:
     def keys(self, shingles: np.ndarray) -> np.ndarray:
         """A hash of each part of the set, band and part number included."""
         out = []
+        if self.seed:
+            shingles = np.sort(mix(shingles ^ (self.seed * _STEP)))
         sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(shingles))))
         for band in range(self._band(len(shingles)), self._band(len(shingles) * self.den // self.num) + 1):
             if not self._differing(self.tops[band]):
@@ -93,8 +101,8 @@ class Parts:
             cuts = np.concatenate(([0], np.searchsorted(shingles, self.borders[band]), [len(shingles)]))
             number = np.arange(len(cuts) - 1, dtype=np.uint64) + np.uint64(band << 32)
             keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(number * _STEP))
-            filled = cuts[1:] > cuts[:-1]
-            out.append(keys if (~filled).sum() > self.spare[band] else keys[filled])
+            sizes = np.diff(cuts)
+            out.append(keys[sizes >= np.sort(sizes)[self.spare[band]]])
         return np.concatenate(out) if out else shingles[:0]
 
 
@@ -266,20 +274,44 @@ def _paired(members: DataFrame, wanted: str, similarity: tuple[int, int]) -> Dat
     return units.select("cluster", "unit", "s.*").join(blocks, ["cluster", "block"]).select("unit", "id", "known", "side")
 
 
-def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame, width: int,
-                     similarity: tuple[int, int]) -> DataFrame:
-    """(id, root) for the classes that are linked with another one; ``offers`` has each class's part keys."""
+def _clusters(offers: DataFrame) -> DataFrame:
+    """(id, cluster) of the classes that share a key with another one, directly or through others."""
     keys = offers.mapInArrow(_first_meetings, "key long, id long, other long")
     first = F.min("id").over(Window.partitionBy("key"))
     meetings = keys.select("id", F.coalesce("other", first).alias("other")).where("id != other")
-    clusters = stored(components(meetings.select(F.col("id").alias("a"), F.col("other").alias("b")))
-                      .select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
+    return stored(components(meetings.select(F.col("id").alias("a"), F.col("other").alias("b")))
+                  .select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
+
+
+def _other_keys(width: int, similarity: tuple[int, int], seed: int):
+    """A function from text and cluster to the keys of another cut; classes of different clusters share none."""
+    def describe(texts: pa.Array, clusters: pa.Array) -> pa.Array:
+        parts, own = Parts(similarity, seed), mix(clusters.to_numpy().astype(np.uint64))
+        keys = [parts.keys(shingles) + cluster for shingles, cluster in zip(shingle_sets(texts, width), own, strict=True)]
+        ends = np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([own[:0], *keys]).view(np.int64)))
+
+    return arrow_udf(describe, ArrayType(LongType()))
+
+
+def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame, width: int,
+                     similarity: tuple[int, int]) -> DataFrame:
+    """(id, root) for the classes that are linked with another one; ``offers`` has each class's part keys."""
+    clusters = _clusters(offers)
     sizes = clusters.groupBy("cluster").count()
     members = stored(clusters.join(sizes, "cluster").join(classes.select("id", "n_shingles"), "id"), "cluster-members")
     wanted = bounded_broadcast(members.select("id").join(classes.select("id", "first_id", "first_text"), "id"))
     same = (F.col("doc_id") == F.col("first_id")) & (F.xxhash64("text") == F.col("first_text"))
     found = documents.select("doc_id", "text").join(wanted, same)
     texts = stored(found.select("id", "text").dropDuplicates(["id"]), "cluster-texts")
+    for seed in range(1, REFINEMENTS + 1):
+        large = members.where(F.col("count") > BLOCK)
+        if large.isEmpty():
+            break
+        keyed = texts.join(bounded_broadcast(large.select("id", "cluster")), "id")
+        finer = _clusters(keyed.select("id", _other_keys(width, similarity, seed)("text", "cluster").alias("keys")))
+        finer = finer.join(finer.groupBy("cluster").count(), "cluster").join(large.select("id", "n_shingles"), "id")
+        members = stored(members.where(F.col("count") <= BLOCK).unionByName(finer), "cluster-members")
 
     units = max(1, members.where(F.col("count") <= BLOCK).count() // BLOCK)
     small = members.where(F.col("count") <= BLOCK).select(

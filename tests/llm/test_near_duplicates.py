@@ -51,9 +51,10 @@ def test_components_match_all_pairs(spark, monkeypatch, width, similarity, block
     assert {tuple(r) for r in rows} == expected(docs, width, *similarity)
 
 
-def test_linked_sets_share_a_part():
+@pytest.mark.parametrize("seed", [0, 3])
+def test_linked_sets_share_a_part(seed):
     rng = np.random.default_rng(1)
-    parts = Parts((80, 100))
+    parts = Parts((80, 100), seed)
     for size in [4, 5, 9, 20, 60, 200, 1000]:
         for _ in range(40):
             a = rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2)
