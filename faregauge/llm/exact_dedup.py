@@ -130,9 +130,9 @@ def exact_copies(documents: DataFrame, chunk: int = CHUNK) -> DataFrame:
 
 def without_exact_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each text, and all columns of that row."""
-    kept = exact_copies(documents).where("kept").select(F.struct("doc_id", "text_sha256").alias("_stays"))
-    sha, number = free_name(documents, "_sha"), free_name(documents, "_number")
+    sha, number, stays = (free_name(documents, c) for c in ("_sha", "_number", "_stays"))
+    kept = exact_copies(documents).where("kept").select(F.struct("doc_id", "text_sha256").alias(stays))
     rows = documents.withColumn(sha, F.sha2(F.coalesce("text", F.lit("")), 256))
-    found = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_stays.doc_id")) & (F.col(sha) == F.col("_stays.text_sha256")))
+    found = rows.join(kept, F.col("doc_id").eqNullSafe(F.col(f"{stays}.doc_id")) & (F.col(sha) == F.col(f"{stays}.text_sha256")))
     order = Window.partitionBy("doc_id", sha).orderBy(F.lit(0))
     return found.withColumn(number, F.row_number().over(order)).where(F.col(number) == 1).select(*documents.columns)

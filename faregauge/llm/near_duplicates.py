@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from faregauge.llm.components import components
-from faregauge.llm.stages import ranked, stored
+from faregauge.llm.stages import free_name, ranked, stored
 from faregauge.llm.textops import LOWER, NON_SPACE, mix, sequence_hashes, slices, span_hashes, spans, window_hashes
 from faregauge.operators.joins import bounded_broadcast
 
@@ -353,5 +353,6 @@ def similar_documents(documents: DataFrame, width: int = WORDS, similarity: tupl
 def without_near_copies(documents: DataFrame, width: int = WORDS, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
     """``documents`` without those that belong to a group with a smaller doc_id; rows without an id stay."""
     groups = similar_documents(documents, width, similarity)
-    dropped = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(bounded_broadcast(stored(dropped, "near-copies")), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    name = free_name(documents, "_dropped")
+    dropped = groups.where("component_id < doc_id").select(F.col("doc_id").alias(name)).distinct()
+    return documents.join(bounded_broadcast(stored(dropped, "near-copies")), F.col("doc_id") == F.col(name), "left_anti")

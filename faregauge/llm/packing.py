@@ -209,4 +209,5 @@ def packed(documents: DataFrame, ranks: str | None = None, capacity: int = SEQUE
     bins = plan(*(np.array([r[k] for r in counts], dtype=np.int64) for k in range(2)), capacity)
     order = [F.xxhash64("doc_id", "piece", "ids_crc32"), F.col("doc_id")]
     placed = ranked(pieces, ["length"], order, "rank")
-    return placed.select(*pieces.columns, _places(bins)("length", "rank").alias("at")).select(*pieces.columns, "at.*")
+    return placed.select(*pieces.columns, _places(bins)("length", "rank").alias("at")).select(
+        "doc_id", F.col("piece").cast("int"), *pieces.columns[2:], "at.*")

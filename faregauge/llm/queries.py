@@ -16,7 +16,7 @@ from faregauge.llm.near_duplicates import similar_documents
 from faregauge.llm.packing import packed
 from faregauge.llm.quality import quality_report
 from faregauge.llm.sharding import shard_documents
-from faregauge.llm.stages import read_documents
+from faregauge.llm.stages import read_documents, read_table
 from faregauge.llm.substrings import without_repeated_strings
 from faregauge.llm.training_order import training_order
 
@@ -80,7 +80,7 @@ def common_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Exact k-means clusters of all embeddings."""
-    return clustered(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return clustered(read_table(spark, folder, "embeddings"))
 
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,8 +42,19 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of ``folder``, for operators with Python workers.
+
+    Workers that see the driver's folders then find this package wherever the session was started.
+    """
+    home, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p and p != home]
+    environment["PYTHONPATH"] = os.pathsep.join([home, *paths])
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return read_table(spark, folder, "documents")
 
 
 def ranked(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:

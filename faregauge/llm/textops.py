@@ -103,7 +103,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         first = np.cumsum(size) - size
         inner = np.arange(int(size.sum())) - np.repeat(first, size)
         codes = BYTE_CODES[data[inner + np.repeat(starts[low:high], size)]]
-        out[low:high] = np.add.reduceat(codes * powers[inner], first)
+        codes += powers[inner]
+        codes ^= codes >> np.uint64(32)  # a plain polynomial would let chosen texts collide
+        codes *= BASE
+        out[low:high] = np.add.reduceat(codes, first)
         low = high
     return mix(out + lengths.astype(np.uint64))
 

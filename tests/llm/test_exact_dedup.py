@@ -8,6 +8,7 @@ import pytest
 
 from faregauge.llm import exact_dedup
 from faregauge.llm.exact_dedup import chunk_terms, exact_copies, without_exact_copies
+from faregauge.llm.near_duplicates import without_near_copies
 
 
 def expected(docs):
@@ -51,3 +52,9 @@ def test_odd_rows(odd_documents):
     kept = without_exact_copies(odd_documents)
     assert kept.columns == odd_documents.columns and kept.count() == 7
     assert exact_copies(odd_documents.limit(0)).count() == 0
+
+
+def test_clashing_names_are_kept(spark):
+    rows = spark.createDataFrame([(1, "x", 1, 2), (2, "x", 3, 4)], "doc_id long, text string, _stays int, _dropped int")
+    assert [tuple(r) for r in without_exact_copies(rows).collect()] == [(2, "x", 3, 4)]
+    assert [tuple(r)[0] for r in without_near_copies(rows).collect()] == [1]

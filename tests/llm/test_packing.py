@@ -70,3 +70,13 @@ def test_pieces_lie_gapless_in_their_sequences(spark):
 def test_odd_rows(odd_documents):
     assert {r["doc_id"] for r in packed(odd_documents).collect()} == {None, 1, 2, 3, 4, 5, 6, 7, 8}
     assert packed(odd_documents.limit(0)).count() == 0
+
+
+def test_words_that_fool_a_polynomial_hash_get_their_own_ids():
+    word = "a"
+    while len(word) < 1024:  # each half is the other one with its letters swapped
+        word += word.translate(str.maketrans("ab", "ba"))
+    words = [word, word.translate(str.maketrans("ab", "ba"))]
+    own = encoder(default_ranks())
+    found = [ids[:-1].tolist() for w in words for _, _, ids, _ in own.encode(pa.array([w]))]
+    assert found == [own.encoding.encode_ordinary(w) for w in words]
