@@ -30,7 +30,7 @@ from faregauge.llm.textops import buffer_of, byte_class, slices
 
 FRAGMENT_BYTES = 1 << 16  # longer texts are cut into ranges of this size
 FANOUT = 8  # fragments joined in one step of the tree
-PACK_BYTES = 4 << 20  # documents whose pair counts are summed up and looked up together
+PACK_BYTES = 2 << 20  # documents whose pair counts are summed up and looked up together
 TOGETHER = 256  # words encoded at once
 VISIBLE = byte_class((0x21, 0x7E))
 NOT_BLANK = byte_class((0x21, 0x7E), (0x80, 0xFF))
@@ -97,8 +97,11 @@ class Aligner:
     def _encoded(self, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
         """Ids of both tokenizers for each text (binary, from the space before its first word), and whether both give it back."""
         plain = [t.decode() for t in texts.to_pylist()]
-        lists = ([np.array(e.ids, dtype=np.int64) for e in self.a.encode_batch_fast(plain, add_special_tokens=False)],
-                 [np.array(x, dtype=np.int64) for x in self.b.encode([t[1:] for t in plain], num_threads=1)])  # it puts the space back
+        lists: tuple[list[np.ndarray], list[np.ndarray]] = [], []
+        for k in range(0, len(plain), 32):  # a tokenizer's own results take much more memory than the ids
+            part = plain[k : k + 32]
+            lists[0].extend(np.array(e.ids, dtype=np.int64) for e in self.a.encode_batch_fast(part, add_special_tokens=False))
+            lists[1].extend(np.array(x, dtype=np.int64) for x in self.b.encode([t[1:] for t in part], num_threads=1))  # it puts the space back
         same = np.ones(len(plain), dtype=bool)
         for own, table in zip(lists, (self.bytes_a, self.bytes_b), strict=True):
             back = _runs_joined(table.take(pa.array(np.concatenate(own))), np.concatenate(([0], np.cumsum([len(x) for x in own]))), b"")
@@ -278,6 +281,7 @@ def _packs(documents: DataFrame, tokenizers: tuple[str, str]) -> DataFrame:
                 own = pc.binary_join_element_wise("", texts.slice(low, high - low), " ")  # a separator between nothing and the text
                 yield from pack_rows(number, batch.column("doc_id").slice(low, high - low), *buffer_of(own), tools)
                 number += 1
+                pa.default_memory_pool().release_unused()
 
     return documents.mapInArrow(make, from_arrow_schema(PACK))
 
