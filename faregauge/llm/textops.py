@@ -88,8 +88,8 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty span's bytes."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hardened: bool = False) -> np.ndarray:
+    """A 64-bit hash of each non-empty span's bytes; ``hardened`` where texts made to collide would do harm."""
     lengths = ends - starts
     out = np.zeros(len(starts), dtype=np.uint64)
     if not len(starts):
@@ -103,9 +103,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         first = np.cumsum(size) - size
         inner = np.arange(int(size.sum())) - np.repeat(first, size)
         codes = BYTE_CODES[data[inner + np.repeat(starts[low:high], size)]]
-        codes += powers[inner]
-        codes ^= codes >> np.uint64(32)  # a plain polynomial would let chosen texts collide
-        codes *= BASE
+        if hardened:
+            codes += powers[inner]
+            codes ^= codes >> np.uint64(32)
+            codes *= BASE
+        else:
+            codes *= powers[inner]
         out[low:high] = np.add.reduceat(codes, first)
         low = high
     return mix(out + lengths.astype(np.uint64))

@@ -94,7 +94,7 @@ class Encoder:
             border[-1] = False
             starts = np.flatnonzero(border)
             ends = np.append(starts[1:], len(data)) if len(starts) else starts
-            keys, sample, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+            keys, sample, piece = np.unique(span_hashes(data, starts, ends, hardened=True), return_index=True, return_inverse=True)
             if len(self.keys) > CACHED_PIECES:
                 self._forget()
             new = ~self._known(keys)
