@@ -19,6 +19,7 @@ from faregauge.plans.batch_layer import batch_layer
 from faregauge.plans.report_jobs import SAMPLE_ROUTE
 from faregauge.session import new_job_folder
 from faregauge.streaming import files
+from faregauge.streaming.handover import MonthHandover
 from faregauge.streaming.speed_layer import (RunningCounters, SpeedLayer, merged_serving,
                                              publish_reports, read_report_stream)
 from faregauge.streaming.price_watch import PriceWatch, against_usual_prices
@@ -150,3 +151,24 @@ def serving_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
         store.load(f"{ridetype}_trips", serving.filter(F.col("ridetype") == ridetype))
     store.load("ride_reports", speed_layer(spark, folder).totals().withColumn("additional_charges_cents", F.lit(None).cast("long")))
     return store.ledger()
+
+
+def exported_month_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed rides until a month's export has arrived, and its exported trips from then on."""
+    speed = SpeedLayer(spark, new_job_folder(spark, "handover-speed"))
+    handover = MonthHandover(spark, new_job_folder(spark, "handover"), speed)
+    query = speed.start(_report_stream(spark, folder), TRIGGER)
+    try:
+        handover.take_over(batch_layer(spark, folder).serving())  # while messages come in
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    handover.drop_replaced()
+    return handover.read()
+
+
+def rejected_report_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each rejected ride report: mended and counted after all, or lost."""
+    speed = SpeedLayer(spark, new_job_folder(spark, "replay-speed"))
+    speed.run_available(_report_stream(spark, folder), TRIGGER)
+    return speed.replay_rejected().select("msg_offset", "reject_reason", "outcome", *S.REPORT_FIELDS)

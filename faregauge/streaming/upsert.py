@@ -12,7 +12,7 @@ import copy
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregauge import schemas as S
@@ -24,20 +24,21 @@ from faregauge.streaming.speed_layer import per_key_sums, sum_per_key
 COLUMNS = ["key", *S.SERVING_PARTS, *S.SERVING_COUNTERS]
 
 
-def month_folder(year: str, month: str) -> str:
+def month_folder(*period: str) -> str:
     """The folder name of a month.  Year and month can be any text of a message, so the name is a digest."""
-    return hashlib.md5(f"{year}\n{month}".encode()).hexdigest()
+    return hashlib.md5("\n".join(period).encode()).hexdigest()
 
 
 class ServingStore:
     """Serving counters under ``root``.
 
     The manifest's document holds ``months`` (folder name to path), ``loads`` (name to its own months) and
-    ``applied`` (the highest message offset of each topic partition).
+    ``applied`` (the highest message offset of each topic partition).  Where the months of each ride type
+    change on their own, ``period`` names the ride type too, and "month" below means one month of one ride type.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, period: tuple[str, ...] = ("year", "month")) -> None:
+        self.spark, self.root, self.period = spark, root.rstrip("/"), period
         self.manifest = files.Manifest(spark, f"{self.root}/manifest")
 
     def current_version(self) -> int:
@@ -48,22 +49,29 @@ class ServingStore:
             return self.spark.createDataFrame([], S.SERVING_SCHEMA)
         return self.spark.read.schema(S.SERVING_SCHEMA).parquet(*paths).select(*COLUMNS)
 
+    def month_of_row(self) -> Column:
+        """The month folder that a row of counters belongs to."""
+        return F.md5(F.concat_ws("\n", *self.period))
+
     def _write(self, rows: DataFrame, kind: str) -> dict[str, str]:
         """Stores counters by month, sorted by route; returns the path of each month."""
         folder = f"{self.root}/{kind}/{uuid.uuid4().hex}"
-        month = F.md5(F.concat("year", F.lit("\n"), "month"))
-        (rows.dropna(subset=S.SERVING_PARTS).select(*COLUMNS, month.alias("in_month"))
+        (rows.dropna(subset=S.SERVING_PARTS).select(*COLUMNS, self.month_of_row().alias("in_month"))
          .repartition("in_month", "daytype").sortWithinPartitions("in_month", "daytype", "pickup_area", "dropoff_area", "hour", "ridetype")
          .write.partitionBy("in_month").parquet(folder))
         names = [n for n in files.child_names(self.spark, folder) if n.startswith("in_month=")]
         return {n.split("=", 1)[1]: f"{folder}/{n}" for n in names}
 
-    def read(self, year: str | None = None, month: str | None = None) -> DataFrame:
-        """The current counters, of one month only if it is given."""
+    def read(self, *period: str) -> DataFrame:
+        """The current counters, of one month only if its year and month are given."""
+        return self.read_months(month_folder(*period) if period else None)[0]
+
+    def read_months(self, only: str | None = None) -> tuple[DataFrame, list[str]]:
+        """The current counters and the folder names of their months, both of the same version."""
         months = self.manifest.read()[1].get("months", {})
-        if year is not None and month is not None:
-            months = {k: v for k, v in months.items() if k == month_folder(year, month)}
-        return self._open(sorted(months.values()))
+        if only is not None:
+            months = {k: v for k, v in months.items() if k == only}
+        return self._open(sorted(months.values())), sorted(months)
 
     def load(self, name: str, rows: DataFrame, **record: object) -> DataFrame:
         """Adds counters under a name; does nothing if that name is loaded already.
