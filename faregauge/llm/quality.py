@@ -23,10 +23,11 @@ from faregauge.operators.joins import bounded_broadcast
 SYMBOLS = byte_class(*[(ord(c), ord(c)) for c in "#*$%&|<>"])
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MIN_WORDS = 50
-MIN_GROUP = 200  # groups with fewer documents use their language's merged sketch
-# Measure: (narrowest distance from the median, as a fixed value and as a share of the median).
-MEASURES = {"symbol_rate": (0.1, 0.0), "word_length": (0.0, 0.25)}
-REACH = 8.0  # fences lie this many half-spreads from the median, or at the narrowest distance
+LANGUAGE_WEIGHT = 200  # a group's quartiles are averaged with its language's, which count as so many documents
+# Measure: (least distance of a fence from the median, as a fixed value and as a share of the median).  It holds
+# for groups without any spread, such as those where hardly a document has symbols.
+MEASURES = {"symbol_rate": (0.1, 0.0), "word_length": (0.0, 0.05)}
+REACH = 15.0  # fences lie this many times the distance between median and nearer quartile from the median
 
 
 def _row_keys(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -84,8 +85,9 @@ def _measures(counts: str) -> dict[str, Column]:
 def fences(counted: DataFrame, counts: str = "counts") -> DataFrame:
     """(lang, source, <measure>_low, <measure>_high) from documents that pass the base rules.
 
-    The half-spread is the smaller distance from the median to a quartile, doubled, so that
-    junk in one tail (up to a quarter of a group) doesn't widen the fences that should catch it.
+    The spread is the distance from the median to the nearer quartile, so that junk in one
+    tail (up to a quarter of a group) doesn't widen the fences that should catch it.  The smaller a group,
+    the more its language's quartiles count.
     Sketches are approximate: fences may move by about 2 % of ranks between runs.
     """
     good = counted.where(~base_failed(counts)).select("lang", "source", *[v.alias(k) for k, v in _measures(counts).items()])
@@ -96,9 +98,10 @@ def fences(counted: DataFrame, counts: str = "counts") -> DataFrame:
     quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     out = ["lang", "source"]
     for m, (least, share) in MEASURES.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"{m}_all"))
-        both = both.withColumn(f"{m}_q", F.kll_sketch_get_quantile_double(sketch, quartiles))
-        low, mid, high = (F.col(f"{m}_q")[k] for k in range(3))
+        both = both.withColumns({f"{m}_q": F.kll_sketch_get_quantile_double(m, quartiles),
+                                 f"{m}_all_q": F.kll_sketch_get_quantile_double(f"{m}_all", quartiles)})
+        low, mid, high = ((F.col("n") * F.col(f"{m}_q")[k] + LANGUAGE_WEIGHT * F.col(f"{m}_all_q")[k]) / (F.col("n") + LANGUAGE_WEIGHT)
+                          for k in range(3))
         reach = F.greatest(F.lit(least), share * mid, REACH * F.least(mid - low, high - mid))
         out += [(mid - reach).alias(f"{m}_low"), (mid + reach).alias(f"{m}_high")]
     return both.select(*out)

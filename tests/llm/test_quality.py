@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from faregauge.llm.quality import count_text, drop_low_quality, quality_report
+from faregauge.llm.quality import LANGUAGE_WEIGHT, MEASURES, REACH, count_text, drop_low_quality, fences, quality_report, text_counts
 
 
 def plain_counts(text):
@@ -38,6 +38,32 @@ def test_each_language_has_its_own_fences(spark):
     assert not any(r["base_failed"] for r in report)
 
 
+def test_fences_follow_exact_quartiles(spark):
+    """Groups of different spread and size; sketches of so few values are exact."""
+    rng, rows = random.Random(5), []
+    for source, n, widest in (("even", 90, 6), ("uneven", 60, 12), ("small", 3, 12), (None, 1, 6)):
+        for _ in range(n):
+            length = rng.uniform(4, widest)
+            rows.append((len(rows), " ".join(f"{k:03d}" + "x" * round(rng.uniform(0, 2 * length)) for k in range(60)), "xx", source))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    lengths = {}
+    for _, text, _, source in rows:
+        lengths.setdefault(source, []).append(len(text.replace(" ", "")) / 60)
+
+    def quartiles(values):
+        return [sorted(values)[-(-len(values) * k // 4) - 1] for k in (1, 2, 3)]
+
+    whole = quartiles([v for values in lengths.values() for v in values])
+    widths = {}
+    for r in fences(documents.select("lang", "source", text_counts("text").alias("counts"))).collect():
+        own, n = quartiles(lengths[r["source"]]), len(lengths[r["source"]])
+        low, mid, high = ((n * a + LANGUAGE_WEIGHT * b) / (n + LANGUAGE_WEIGHT) for a, b in zip(own, whole))
+        reach = max(MEASURES["word_length"][1] * mid, REACH * min(mid - low, high - mid))
+        assert abs(r["word_length_low"] - (mid - reach)) < 1e-9 and abs(r["word_length_high"] - (mid + reach)) < 1e-9
+        widths[r["source"]] = reach
+    assert len(widths) == 4 and widths["even"] < widths["uneven"]
+
+
 def test_odd_rows(spark, odd_documents):
     report = quality_report(odd_documents).collect()
     assert len(report) == 10 and {r["doc_id"] for r in report if r["kept"]} == {6}
