@@ -47,24 +47,50 @@ def taxi_shifts(trips: DataFrame) -> DataFrame:
                         F.col("ride_seconds").cast("long"), F.col("cents").cast("long").alias("trip_total_cents"))
 
 
+def _moments(rides: DataFrame) -> DataFrame:
+    """The start and the end of every ride: taxi, day, at, starts, lasts (longer than 0 seconds), opens, area of an end.
+
+    Rows are sorted in memory, so the long taxi ids are replaced by 16 bytes of their SHA-256.
+    """
+    lasts = (F.col("end") > F.col("begin")).alias("lasts")
+    start = F.struct(F.col("begin").alias("at"), F.lit(True).alias("starts"), lasts, F.lit(1).cast("long").alias("opens"), F.lit(None).cast("string").alias("dropoff_community_area"))
+    end = F.struct(F.col("end").alias("at"), F.lit(False).alias("starts"), lasts, F.lit(-1).cast("long").alias("opens"), "dropoff_community_area")
+    moments = rides.select(F.substring(F.unhex(F.sha2("taxi_id", 256)), 1, 16).alias("taxi"), F.explode(F.array(start, end)).alias("m"))
+    return moments.select("taxi", F.floor(F.col("m.at") / 86400).alias("day"), "m.*")
+
+
+def _other_days(moments: DataFrame) -> DataFrame:
+    """At most two further moments for each day of a taxi, whose ``lasts`` is NULL.
+
+    One before the day opens the trips that earlier days left open; one after it is the next start on a later day.
+    """
+    days = moments.groupBy("taxi", "day").agg(F.sum("opens").alias("opens"), F.min(F.when(F.col("starts"), F.col("at"))).alias("first"))
+    taxi = Window.partitionBy("taxi")
+    past, coming = (taxi.orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in (F.asc("day"), F.desc("day")))
+    days = days.select("taxi", "day", F.sum("opens").over(past).alias("open"), F.min("first").over(coming).alias("next"))
+    sides = F.array(F.struct((F.col("day") * 86400 - 1).alias("at"), F.lit(False).alias("starts"), F.col("open").alias("opens")),
+                    F.struct(F.col("next").alias("at"), F.lit(True).alias("starts"), F.lit(1).cast("long").alias("opens")))
+    return (days.select("taxi", "day", F.explode(sides).alias("m")).select("taxi", "day", "m.*").where("at is not null and opens != 0")
+            .withColumns({"lasts": F.lit(None).cast("boolean"), "dropoff_community_area": F.lit(None).cast("string")}))
+
+
 def waits_after_dropoff(trips: DataFrame, areas: DataFrame) -> DataFrame:
     """Dropoffs, waits of at most ``PAUSE`` and their mean, per named area and hour of the dropoff.
 
     Every trip is looked at when it starts and when it ends.  While another trip of the taxi covers
-    a trip's end, nobody waits; those are the trips that started before that moment, less those that ended by then.
+    a trip's end, nobody waits.  Moments are compared within one day of a taxi, which also gets what its other
+    days add: how many trips are still open before it and the next start after it.  So a taxi id that stands in
+    very many rows is spread over its days.
     """
-    rides = taxi_rides(trips)
-    moments = rides.select("taxi_id", "begin", "end", "dropoff_community_area", F.explode(F.array(F.lit(True), F.lit(False))).alias("starts"))
-    moments = moments.withColumn("at", F.when(F.col("starts"), F.col("begin")).otherwise(F.col("end")))
-    taxi = Window.partitionBy("taxi_id").orderBy("at")
-    before, until, now = (taxi.rangeBetween(Window.unboundedPreceding, -1), taxi.rangeBetween(Window.unboundedPreceding, 0), taxi.rangeBetween(0, 0))
-    later = Window.partitionBy("taxi_id").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    begins, empty = F.col("starts").cast("long"), (~F.col("starts") & (F.col("begin") == F.col("end"))).cast("long")
+    moments = _moments(taxi_rides(trips))
+    moments = moments.unionByName(_other_days(moments))
+    day = Window.partitionBy("taxi", "day")
+    before, now = day.orderBy("at").rangeBetween(Window.unboundedPreceding, -1), day.orderBy("at").rangeBetween(0, 0)
+    later = day.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
     seen = moments.select(
-        "*", (F.sum(begins).over(before)).alias("begun"), F.sum(1 - begins).over(until).alias("ended"), F.sum(empty).over(now).alias("instant"),
-        F.max(F.col("starts") & (F.col("end") > F.col("begin"))).over(now).alias("goes_on"),
-        F.min(F.when(F.col("starts"), F.col("at"))).over(later).alias("next"))
-    free = ~F.col("starts") & (F.coalesce("begun", F.lit(0)) == F.col("ended") - F.col("instant"))
+        "*", F.coalesce(F.sum("opens").over(before), F.lit(0)).alias("open"), F.count_if(~F.col("starts") & F.col("lasts")).over(now).alias("closing"),
+        F.max(F.col("starts") & F.col("lasts")).over(now).alias("goes_on"), F.min(F.when(F.col("starts"), F.col("at"))).over(later).alias("next"))
+    free = ~F.col("starts") & F.col("lasts").isNotNull() & (F.col("open") == F.col("closing"))
     wait = F.when(F.col("goes_on"), F.lit(0)).otherwise(F.col("next") - F.col("at"))
     waits = seen.where(free).select("dropoff_community_area", hour_label(F.floor(F.pmod("at", F.lit(86400)) / 3600)).alias("hour"), wait.alias("wait"))
     names = areas.select(F.col("area_num").alias("dropoff_community_area"), F.col("area_name").alias("dropoff_area"))

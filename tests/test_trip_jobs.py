@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -90,6 +91,16 @@ def test_waits_match_plain_python(spark):
     assert found == {k: (len(v), len(short[k]), sum(short[k]) / len(short[k]) if short[k] else None) for k, v in waits.items()}
 
 
+def test_waits_reach_over_days_but_compare_trips_within_one(spark):
+    start = datetime(2020, 1, 6, 22)
+    rows = [("a", start, 3 * 86400, "1"), ("a", start + timedelta(days=1), 600, "1"), ("a", start + timedelta(days=3, hours=3), 0, "1")]
+    areas = spark.createDataFrame([("area 1", "1")], "area_name string, area_num string")
+    waits = waits_after_dropoff(trips_of(spark, rows), areas)
+    assert bag(waits.collect()) == Counter([("area 1", "10PM", 1, 1, 10800.0), ("area 1", "01AM", 1, 0, None)])
+    plan = waits._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"\[taxi#\d+, day#\d+L?\], \[at#", plan) and not re.search(r"\[taxi\w*#\d+\], \[at#", plan)
+
+
 def _root_mean_square(values):
     values = list(values)
     return math.sqrt(sum(v * v for v in values) / len(values))
