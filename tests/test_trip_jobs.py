@@ -52,6 +52,17 @@ def test_differing_versions_are_listed(spark):
     assert Counter(r["trip_id"] for r in differing_versions(versions).collect()) == {"a": 3, "c": 2}
 
 
+def test_only_trips_sent_again_are_compared(spark, folder):
+    layer = batch_layer(spark, folder)
+    for kind in ("rideshare", "taxi"):
+        whole = trip_versions(layer.master(kind))
+        once = layer.trips_once(kind)
+        assert bag(once.collect()) == bag(counted_once(whole).select(*once.columns).collect())
+        assert bag(layer.differing_versions(kind).collect()) == bag(differing_versions(whole).collect())
+        compared = spark.read.parquet(layer.path(f"versions/{kind}"))
+        assert bag(compared.collect()) == bag(whole.join(once.where("copies > 1"), "trip_id", "left_semi").select(*compared.columns).collect())
+
+
 def test_areas_come_from_unanimous_tracts(spark):
     columns = "pickup_census_tract string, dropoff_census_tract string, pickup_community_area string, dropoff_community_area string"
     rows = [("t1", "t2", " 08", "9"), ("t1", "t2", None, " "), ("t2", "t3", "10", "7"), ("t3", None, "", "7"), (" ", " ", "5", None)]
