@@ -2,10 +2,16 @@
 
 import contextlib
 import io
+import re
+from collections import Counter
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from faregauge.operators.hourly import taxi_hourly
 from faregauge.plans import audit_jobs, batch_jobs, published_jobs, report_jobs
+from helpers import bag
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
@@ -53,3 +59,15 @@ def test_no_slow_operators(spark, folder, job):
 def test_top_routes_limit_before_shuffle(spark, folder):
     text = plan_text(report_jobs.busiest_routes_topk(spark, folder))
     assert "WindowGroupLimit" in text
+
+
+def test_hourly_groups_carry_only_the_date(spark):
+    trips = spark.createDataFrame(
+        [("01/06/2020 08:15:00 AM", "8", "3", 60, Decimal("1.25"), *[Decimal("2.50")] * 4), ("13/45/2020", "8", "3", 60, None, *[None] * 4)],
+        "start_time string, pickup_community_area string, dropoff_community_area string, duration_seconds long, distance_miles decimal(18,6), "
+        "fare decimal(12,2), tip decimal(12,2), additional_charges decimal(12,2), trip_total decimal(12,2)")
+    totals = taxi_hourly(trips)
+    assert bag(totals.collect()) == Counter([("2020", "01", date(2020, 1, 6), 2, "08AM", "8", "3", 60, 12, 250, 250, 250, 250, 1, "taxi"),
+                                             (None, None, None, None, None, "8", "3", 60, *[None] * 5, 1, "taxi")])
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.search(r"Aggregate \[([^\]]*)\]", plan).group(1).split(", ")) == 4  # date, hour and both areas

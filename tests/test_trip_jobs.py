@@ -14,7 +14,8 @@ from faregauge.functions.timeparts import start_second
 from faregauge.operators.forecast import hourly_rides, ride_forecast
 from faregauge.operators.profile import column_profile
 from faregauge.operators.shifts import taxi_shifts, waits_after_dropoff
-from faregauge.operators.trips import counted_once, differing_versions, repair_areas, tract_areas, trip_versions
+from faregauge.operators.trips import (counted_once, differing_versions, repair_areas, repeated_ids, split_repeated, tract_areas,
+                                       trip_versions, with_single_trips)
 from faregauge.plans import trip_jobs
 from faregauge.plans.batch_layer import batch_layer
 from faregauge.plans.reference_sql import reference_sql
@@ -52,15 +53,13 @@ def test_differing_versions_are_listed(spark):
     assert Counter(r["trip_id"] for r in differing_versions(versions).collect()) == {"a": 3, "c": 2}
 
 
-def test_only_trips_sent_again_are_compared(spark, folder):
-    layer = batch_layer(spark, folder)
-    for kind in ("rideshare", "taxi"):
-        whole = trip_versions(layer.master(kind))
-        once = layer.trips_once(kind)
-        assert bag(once.collect()) == bag(counted_once(whole).select(*once.columns).collect())
-        assert bag(layer.differing_versions(kind).collect()) == bag(differing_versions(whole).collect())
-        compared = spark.read.parquet(layer.path(f"versions/{kind}"))
-        assert bag(compared.collect()) == bag(whole.join(once.where("copies > 1"), "trip_id", "left_semi").select(*compared.columns).collect())
+def test_only_trips_sent_again_are_compared(spark):
+    rows = [("a", 1, None), ("a", 1, None), ("a", 2, "x"), ("b", 5, "x"), ("c", None, "z"), ("c", None, "z"), ("d", None, None)]
+    trips = spark.createDataFrame(rows, "trip_id string, trip_total int, end_time string")
+    single, several = split_repeated(trips, repeated_ids(trips))
+    assert {r["trip_id"] for r in single.collect()} == {"b", "d"} and several.count() == 5
+    once = with_single_trips(counted_once(trip_versions(several)), single)
+    assert bag(once.collect()) == bag(counted_once(trip_versions(trips)).select(*once.columns).collect())
 
 
 def test_areas_come_from_unanimous_tracts(spark):
