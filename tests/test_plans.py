@@ -11,6 +11,8 @@ import pytest
 
 from faregauge.operators.hourly import taxi_hourly
 from faregauge.plans import audit_jobs, batch_jobs, published_jobs, report_jobs
+from faregauge.schemas import SERVING_SCHEMA
+from faregauge.sources.storage import clustered_serving
 from helpers import bag
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
@@ -71,3 +73,11 @@ def test_hourly_groups_carry_only_the_date(spark):
                                              (None, None, None, None, None, "8", "3", 60, *[None] * 5, 1, "taxi")])
     plan = totals._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.search(r"Aggregate \[([^\]]*)\]", plan).group(1).split(", ")) == 4  # date, hour and both areas
+
+
+def test_serving_rows_move_without_their_key(spark):
+    row = ("2020:January:Weekday:A:B:08AM:taxi", "2020", "January", "Weekday", "A", "B", "08AM", "taxi", 1, 2, 3, 4, 5, 6)
+    rows = clustered_serving(spark.createDataFrame([row, (None, None, *row[2:])], SERVING_SCHEMA))
+    assert [tuple(r) for r in rows.collect()] == [row]
+    moved = rows._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1].splitlines()[1]
+    assert "ridetype#" in moved and "key#" not in moved
