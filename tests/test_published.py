@@ -27,6 +27,7 @@ print("ROWS", sorted(str(tuple(r)) for r in rows))
 def test_published_tables_last(spark, data_dir, tmp_path):
     folder = str(tmp_path / "exports")
     shutil.copytree(data_dir / "sf0.001", folder, copy_function=shutil.copyfile)
+    os.chmod(folder, 0o755)  # the copy takes over the mode of a folder that may be read-only
     counts = {r["output"]: r["row_count"] for r in published_jobs.published_outputs(spark, folder).collect()}
     layer, tables = batch_layer(spark, folder), published_jobs.published(spark, folder)
     assert len(counts) == 12 and counts["serving_table_build"] == layer.serving().count() > 0
