@@ -45,9 +45,19 @@ STAGES = [("quality rules", quality), ("exact deduplication", exact_dedup), ("ne
           ("source mixing", mixing), ("sequence packing", packing)]
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents in ``sf_dir``."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    """Applies all stages to the documents in ``sf_dir``.
+
+    Python workers live on from stage to stage, so whole texts reach them in small batches.
+    """
+    docs, before = read_documents(spark, sf_dir), spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(min(int(before), 2000) if int(before) > 0 else 2000))
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return docs

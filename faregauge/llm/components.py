@@ -27,6 +27,5 @@ def components(edges: DataFrame) -> DataFrame:
         least = both.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m")).select("of", F.least("of", "m").alias("m"))
         large = both.where("b > a").join(least, F.col("a") == F.col("of")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m"))
-        small = large.join(least, F.col("a") == F.col("of")).select(F.explode(F.array(
-            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*")
+        small = large.join(least, F.col("a") == F.col("of")).select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
         edges = stored(small.where("a != b").distinct(), "edges")

@@ -4,9 +4,9 @@ Documents link when the Jaccard similarity of their shingle sets reaches a thres
 
 1. Equal sets are one class; one text of each class goes on.
 2. The shingle universe is cut into more parts than a linked pair can differ in, so a linked
-   pair has an equal part.  Classes that share a part form clusters; nothing else is compared.
-   Chance equalities chain unrelated classes into large clusters.  A linked pair has an equal part however the
-   universe is cut, so large clusters are cut again in other ways, which breaks most of these chains.
+   pair has several equal parts.  Classes that share so many parts form clusters; nothing else is compared.
+   Chance equalities chain unrelated classes into large clusters, though few classes have several of them.  A linked
+   pair has equal parts however the universe is cut, so large clusters are cut again in other ways.
 3. A cluster's texts are hung into a signature tree: nodes hold the OR of their bitmaps and
    their range of set sizes.  Walking the tree against itself drops every pair of
    nodes whose largest possible overlap is too small; the pairs left are compared exactly.
@@ -23,19 +23,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from faregauge.llm.components import components
 from faregauge.llm.stages import free_name, ranked, stored
-from faregauge.llm.textops import LOWER, NON_SPACE, mix, sequence_hashes, slices, span_hashes, spans, window_hashes
+from faregauge.llm.textops import (
+    LOWER, NON_SPACE, buffer_of, mix, repeats, sequence_hashes, slices, span_hashes, spans, window_hashes,
+)
 from faregauge.operators.joins import bounded_broadcast
 
 WORDS = 5
 SIMILARITY = (80, 100)  # numerator and denominator
 BLOCK = 256  # classes in a block
 FANOUT = 4
+SHARED = 3  # parts that every linked pair has in common
+KEY_BYTES = 6  # of a part's hash
+BUCKET = 2000  # classes for each bucket of keys; some hundred keys come from a class
 REFINEMENTS = 3  # further ways to cut the shingle universe, tried on clusters that are still large
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_BAND = np.uint64(7)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -57,13 +63,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 class Parts:
-    """Cuts shingle sets into parts so that two linked sets share at least one part that isn't empty.
+    """Cuts shingle sets into parts so that two linked sets offer at least ``SHARED`` equal parts of one band.
 
     Linked sets of sizes x and y differ in at most (x + y)(1 - s) / (1 + s) shingles, each of which spoils one
     part.  Sizes fall into bands with a fixed number of parts; a set also cuts itself for the next
     bands that a larger partner may lie in.  Narrow bands keep parts long, and long parts are seldom equal by chance.
-    There are spare parts, so each set leaves out its smallest ones: of the equal parts of a linked pair, the
-    larger ones are offered by both.  ``seed`` chooses how the shingle universe is ordered before it is cut.
+    There are spare parts, so each set leaves out its smallest ones, ties in order of their hash: of the equal parts of
+    a linked pair, the last ones in this order are offered by both.  ``seed`` chooses how the shingle universe is ordered before it is cut.
     """
 
     def __init__(self, similarity: tuple[int, int], seed: int = 0) -> None:
@@ -83,14 +89,14 @@ class Parts:
             else:  # below this size only equal sets link
                 top = max([n for n in range(1, 200) if not self._differing(n)], default=1)
             spare = 2 + self._differing(top) // 4
-            parts = self._differing(top) + 1 + spare
+            parts = self._differing(top) + SHARED + spare
             self.tops.append(top)
             self.spare.append(spare)
             self.borders.append(np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts))
         return int(np.searchsorted(self.tops, size))
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """A hash of each part of the set, band and part number included."""
+        """A hash of each offered part, band and part number included; the last three bits tell the set's bands apart."""
         out = []
         if self.seed:
             shingles = np.sort(mix(shingles ^ (self.seed * _STEP)))
@@ -101,11 +107,15 @@ class Parts:
             cuts = np.concatenate(([0], np.searchsorted(shingles, self.borders[band]), [len(shingles)]))
             number = np.arange(len(cuts) - 1, dtype=np.uint64) + np.uint64(band << 32)
             keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(number * _STEP))
-            sizes = np.diff(cuts)
-            out.append(keys[sizes >= np.sort(sizes)[self.spare[band]]])
+            offered = np.lexsort((keys, np.diff(cuts)))[self.spare[band] :]
+            out.append(keys[offered] & ~_BAND | np.uint64(band) & _BAND)
         return np.concatenate(out) if out else shingles[:0]
 
 
+def _written(keys: np.ndarray) -> bytes:
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
 _SET = [StructField(c, LongType()) for c in ("n_shingles", "digest", "check")]
 
 
@@ -116,39 +126,51 @@ def _set_columns(width: int, similarity: tuple[int, int]):
         facts, keys = np.zeros((3, len(texts)), dtype=np.uint64), []
         for k, shingles in enumerate(shingle_sets(texts, width)):
             facts[:, k] = len(shingles), np.sum(mix(shingles)), np.sum(mix(shingles ^ _STEP))
-            keys.append(parts.keys(shingles))
+            keys.append(_written(parts.keys(shingles)))
         out = {f.name: pa.array(v.view(np.int64)) for f, v in zip(_SET, facts, strict=True)}
-        ends = np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32)
-        flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, dtype=np.int64)
-        out["keys"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+        out["keys"] = pa.array(keys, pa.binary())
         return pa.StructArray.from_arrays(list(out.values()), names=list(out))
 
-    return arrow_udf(describe, StructType([*_SET, StructField("keys", ArrayType(LongType()))]))
+    return arrow_udf(describe, StructType([*_SET, StructField("keys", BinaryType())]))
 
 
-def _first_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, id, other) from (id, keys): within a batch, classes that share a key are tied to the first of them.
+def _dealt(buckets: int):
+    """Deals the keys of (id, keys) to buckets: (bucket, base, keys, owners).
 
-    Only one class for each key of a batch goes on to the shuffle with an empty ``other``, so a key
-    that very many documents share arrives there in few rows.
+    An owner is what its id exceeds ``base`` by, in two bytes, and a key's other two bytes choose the bucket.  So a key
+    takes six bytes on its way, where very many keys that only one class has must be shuffled.
     """
-    for batch in batches:
-        lists = batch.column("keys")
-        keys, counts = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-        ids = np.repeat(batch.column("id").to_numpy(), counts)
-        order = np.argsort(keys, kind="stable")
-        keys, ids = keys[order], ids[order]
-        new = np.ones(len(keys), dtype=bool)
-        new[1:] = keys[1:] != keys[:-1]
-        first = ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else ids
-        a, b = ids[~new], first[~new]
-        if len(a):
-            a, b = np.unique(np.stack([a, b]), axis=1)
-        edge_keys = mix(a.astype(np.uint64) * _STEP + b.astype(np.uint64)).view(np.int64)
-        other = np.concatenate([np.zeros(int(new.sum()), dtype=np.int64), b])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([keys[new], edge_keys])), pa.array(np.concatenate([ids[new], a])),
-             pa.array(other, mask=np.arange(len(other)) < new.sum())], names=["key", "id", "other"])
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 4096):
+                part = batch.slice(low, 4096)
+                data, offsets = buffer_of(part.column("keys"))
+                data = data.reshape(-1, KEY_BYTES)
+                ids = np.repeat(part.column("id").to_numpy(), np.diff(offsets) // KEY_BYTES)
+                bucket = np.ascontiguousarray(data[:, 4:]).view("<u2").ravel() % buckets
+                order = np.argsort(bucket, kind="stable")
+                bucket, ids = bucket[order], ids[order]
+                base = ids >> 16
+                first = np.flatnonzero(np.concatenate(([True], (np.diff(bucket) != 0) | (np.diff(base) != 0)))[: len(ids)])
+                ends = np.append(first, len(ids)).astype(np.int32)
+                keys, owners = (pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends * width), pa.py_buffer(values.tobytes())])
+                                for width, values in ((4, data[order, :4]), (2, (ids & 0xFFFF).astype("<u2"))))
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int64)), pa.array(base[first] << 16), keys, owners],
+                                                 names=["bucket", "base", "keys", "owners"])
+
+    return deal
+
+
+def _shared_keys(table: pa.Table) -> pa.Table:
+    """(key, id) of one bucket's keys that several classes have."""
+    table = table.combine_chunks()
+    keys, owners, base = (table.column(c).chunk(0) for c in ("keys", "owners", "base"))
+    data, offsets = buffer_of(keys)
+    keys = np.ascontiguousarray(data).view("<u4")
+    ids = np.repeat(base.to_numpy(), np.diff(offsets) // 4) + np.ascontiguousarray(buffer_of(owners)[0]).view("<u2")
+    shared, _ = repeats(keys)
+    bucket = table.column("bucket")[0].as_py() << 32
+    return pa.table({"key": keys[shared].astype(np.int64) + bucket, "id": ids[shared]})
 
 
 class SignatureTree:
@@ -156,11 +178,13 @@ class SignatureTree:
 
     def __init__(self, sets: list[np.ndarray], bits: int) -> None:
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
-        maps = np.zeros((len(sets), bits), dtype=bool)
+        maps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
         for row, s in zip(maps, sets, strict=True):
-            row[(s >> np.uint64(20)) % np.uint64(bits)] = True
-        hidden = sizes - maps.sum(axis=1)  # shingles that share a bit with another one of their set
-        self.levels = [(np.packbits(maps, axis=1).view(np.uint64), sizes, sizes, hidden)]
+            plain = np.zeros(bits, dtype=bool)
+            plain[(s >> np.uint64(20)) % np.uint64(bits)] = True
+            row[:] = np.packbits(plain).view(np.uint64)
+        hidden = sizes - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)  # shingles that share a bit with another one of their set
+        self.levels = [(maps, sizes, sizes, hidden)]
         while len(self.levels[-1][1]) > 1:
             maps_, low, high, hidden = self.levels[-1]
             at = np.arange(0, len(low), FANOUT)
@@ -274,11 +298,13 @@ def _paired(members: DataFrame, wanted: str, similarity: tuple[int, int]) -> Dat
     return units.select("cluster", "unit", "s.*").join(blocks, ["cluster", "block"]).select("unit", "id", "known", "side")
 
 
-def _clusters(offers: DataFrame) -> DataFrame:
-    """(id, cluster) of the classes that share a key with another one, directly or through others."""
-    keys = offers.mapInArrow(_first_meetings, "key long, id long, other long")
+def _clusters(offers: DataFrame, classes: int) -> DataFrame:
+    """(id, cluster) of the classes that have enough keys of one band in common with others, directly or through others."""
+    dealt = offers.mapInArrow(_dealt(min(1 << 16, max(64, classes // BUCKET))), "bucket long, base long, keys binary, owners binary")
+    shared = dealt.groupBy("bucket").applyInArrow(_shared_keys, "key long, id long")
+    own = F.count("*").over(Window.partitionBy("id", F.col("key").bitwiseAND(int(_BAND))))
     first = F.min("id").over(Window.partitionBy("key"))
-    meetings = keys.select("id", F.coalesce("other", first).alias("other")).where("id != other")
+    meetings = shared.withColumn("own", own).where(F.col("own") >= SHARED).select("id", first.alias("other")).where("id != other")
     return stored(components(meetings.select(F.col("id").alias("a"), F.col("other").alias("b")))
                   .select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
 
@@ -287,17 +313,16 @@ def _other_keys(width: int, similarity: tuple[int, int], seed: int):
     """A function from text and cluster to the keys of another cut; classes of different clusters share none."""
     def describe(texts: pa.Array, clusters: pa.Array) -> pa.Array:
         parts, own = Parts(similarity, seed), mix(clusters.to_numpy().astype(np.uint64))
-        keys = [parts.keys(shingles) + cluster for shingles, cluster in zip(shingle_sets(texts, width), own, strict=True)]
-        ends = np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([own[:0], *keys]).view(np.int64)))
+        keys = [parts.keys(shingles) ^ cluster for shingles, cluster in zip(shingle_sets(texts, width), own & ~_BAND, strict=True)]
+        return pa.array([_written(k) for k in keys], pa.binary())
 
-    return arrow_udf(describe, ArrayType(LongType()))
+    return arrow_udf(describe, BinaryType())
 
 
 def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame, width: int,
                      similarity: tuple[int, int]) -> DataFrame:
     """(id, root) for the classes that are linked with another one; ``offers`` has each class's part keys."""
-    clusters = _clusters(offers)
+    clusters = _clusters(offers, classes.count())
     sizes = clusters.groupBy("cluster").count()
     members = stored(clusters.join(sizes, "cluster").join(classes.select("id", "n_shingles"), "id"), "cluster-members")
     wanted = bounded_broadcast(members.select("id").join(classes.select("id", "first_id", "first_text"), "id"))
@@ -306,10 +331,13 @@ def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame
     texts = stored(found.select("id", "text").dropDuplicates(["id"]), "cluster-texts")
     for seed in range(1, REFINEMENTS + 1):
         large = members.where(F.col("count") > BLOCK)
-        if large.isEmpty():
+        left = large.count()
+        if not left:
             break
         keyed = texts.join(bounded_broadcast(large.select("id", "cluster")), "id")
-        finer = _clusters(keyed.select("id", _other_keys(width, similarity, seed)("text", "cluster").alias("keys")))
+        # Stored, so that no task needs two Python workers at once.
+        keyed = stored(keyed.select("id", _other_keys(width, similarity, seed)("text", "cluster").alias("keys")), "finer-keys")
+        finer = _clusters(keyed, left)
         finer = finer.join(finer.groupBy("cluster").count(), "cluster").join(large.select("id", "n_shingles"), "id")
         members = stored(members.where(F.col("count") <= BLOCK).unionByName(finer), "cluster-members")
 
@@ -336,12 +364,14 @@ def similar_documents(documents: DataFrame, width: int = WORDS, similarity: tupl
     without an id are reported but not compared.  Repeated rows share a component.
     """
     described = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _set_columns(width, similarity)("text").alias("s"))
-                       .select("doc_id", "text_hash", "s.*"), "shingle-sets")
+                       .select(F.monotonically_increasing_id().alias("id"), "doc_id", "text_hash", "s.*"), "shingle-sets")
     compared = described.where("n_shingles > 0 and doc_id is not null")
-    classes = compared.groupBy("digest", "check", "n_shingles").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
-    classes = classes.select("digest", "check", "n_shingles", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_text"))
-    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "shingle-classes")
-    offers = compared.withColumnRenamed("doc_id", "first_id").join(bounded_broadcast(classes.select("digest", "check", "first_id", "id")), ["digest", "check", "first_id"]).select("id", "keys")
+    same_set = ["digest", "check", "n_shingles"]
+    classes = compared.groupBy(*same_set).agg(F.min(F.struct("doc_id", "text_hash", "id")).alias("first"))
+    classes = stored(classes.select(*same_set, "first.id", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_text")), "shingle-classes")
+    copies = stored(compared.select("id", *same_set).join(classes.select(*same_set, F.col("id").alias("class")), same_set)
+                    .where("id != class").select("id"), "set-copies")
+    offers = compared.select("id", "keys").join(bounded_broadcast(copies), "id", "left_anti")
     roots = stored(class_components(documents, classes, offers, width, similarity), "class-components")
     labels = classes.join(roots, "id", "left").select("digest", "check", "first_id", F.coalesce("root", "id").alias("root"))
     smallest = labels.groupBy("root").agg(F.min("first_id").alias("component"))

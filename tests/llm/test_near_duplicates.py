@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 
 from faregauge.llm import near_duplicates
 from faregauge.llm.components import components
-from faregauge.llm.near_duplicates import Parts, similar_documents
+from faregauge.llm.near_duplicates import SHARED, Parts, similar_documents
 
 
 def sets_of(docs, width):
@@ -65,6 +66,21 @@ def test_linked_sets_share_a_part(seed):
             assert size < 4 or set(parts.keys(np.unique(a))) & set(parts.keys(np.unique(longer)))
 
 
+def test_linked_sets_share_several_parts_of_one_band():
+    rng = np.random.default_rng(2)
+    parts = Parts((80, 100))
+    for size in [9, 20, 60, 200, 1000]:
+        for _ in range(40):
+            a = rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2)
+            changed = size * 20 // 180
+            b = np.concatenate([a[changed:], rng.integers(0, 2**63, changed, dtype=np.uint64)])
+            keys = [set(parts.keys(np.unique(x)).tolist()) for x in (a, b)]
+            assert max(Counter(k % 8 for k in keys[0] & keys[1]).values()) >= SHARED
+            # No more parts are offered than that takes, however many are equally small.
+            offered = {parts._differing(top) + SHARED for top in parts.tops}
+            assert set(Counter(k % 8 for k in keys[0]).values()) <= offered
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
