@@ -39,9 +39,10 @@ COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 B_BITS = 20  # a pair of ids is one number: A's id, then so many bits for B's
 
 _LONGS = pa.list_(pa.int64())
-#: A pack has a row for each document and one for all its words: their links, and how many documents hold each pair.
+#: A pack has a row that tells how many of its documents hold each pair, and a row for each document: the places of its
+#: pairs among those of the pack (each as the distance from the one before), and how often it has each.
 PACK = pa.schema([("pack", pa.int64()), ("doc_id", pa.int64()), *[(c, pa.int64()) for c in COUNTS], ("groups_sha256", pa.string()),
-                  ("words", pa.list_(pa.int32())), ("link_word", pa.list_(pa.int32())), *[(c, _LONGS) for c in ("link_pair", "link_times", "pairs", "docs")]])
+                  ("steps", pa.binary()), ("times", pa.binary()), ("pairs", _LONGS), ("docs", _LONGS)])
 #: A document's byte range: open ``head``, closed groups, and open ``tail``, which is null while no border was met.
 FRAGMENT = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int64()), ("head", pa.binary()), ("tail", pa.binary()),
                       ("whole", pa.bool_()), ("counts", _LONGS), ("groups", pa.string()), ("pairs", _LONGS), ("times", _LONGS)])
@@ -197,6 +198,21 @@ def _expanded(found: Words, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(words)), each), found.pairs[at]
 
 
+def _written(numbers: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The numbers between each two borders as bytes: a 255 for each 255 in a number, then one byte for the rest."""
+    ends = np.concatenate(([0], np.cumsum(numbers // 255 + 1)))
+    data = np.full(ends[-1], 255, dtype=np.uint8)
+    data[ends[1:] - 1] = numbers % 255
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(ends[borders].astype(np.int32)), pa.py_buffer(data)])
+
+
+def _read(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_written`` was given."""
+    data, offsets = buffer_of(column)
+    last = data != 255
+    return np.diff(np.cumsum(data, dtype=np.int64)[last], prepend=0), np.concatenate(([0], np.cumsum(last)))[offsets]
+
+
 def _rows(schema: pa.Schema, n: int, **columns: object) -> pa.RecordBatch:
     """A batch of ``n`` rows; columns that aren't given are null."""
     values = [columns.get(f.name, pa.nulls(n, f.type)) for f in schema]
@@ -216,20 +232,23 @@ def pack_rows(number: int, doc_ids: pa.Array, data: np.ndarray, offsets: np.ndar
     whole = (_row_sums(~found.whole[word], borders) == 0) & (np.diff(offsets) > 1)  # empty texts have no tokens
     groups = _runs_joined(found.groups.take(pa.array(word)), borders, ";")
     digests = [_digest(g) if w else "" for g, w in zip(groups.to_pylist(), whole.tolist(), strict=True)]
+    counts = {c: _row_sums(v[word], borders) * whole for c, v in zip(COUNTS, found.counts, strict=True)}
     row = np.repeat(np.arange(len(whole)), np.diff(borders))
-    row, used = row[whole[row]], word[whole[row]]
-    own = np.concatenate(([0], np.cumsum(np.diff(borders) * whole))).astype(np.int32)
+    used = whole[row]
+    own, often = np.unique(row[used] * n_words + word[used], return_counts=True)
+    pairs, code = np.unique(found.pairs, return_inverse=True)
+    at, code = _expanded(found._replace(pairs=code), own % n_words)
+    held, times = _summed((own // n_words)[at] * len(pairs) + code, often[at])
+    row, code = np.divmod(held, max(len(pairs), 1))
+    docs = np.bincount(code, minlength=len(pairs))  # a document counts a pair once, however many of its words hold it
+    code = (np.cumsum(docs > 0) - 1)[code]
+    borders = np.searchsorted(row, np.arange(len(whole) + 1))
+    steps = np.diff(code, prepend=0)
+    first = borders[:-1][np.diff(borders) > 0]
+    steps[first] = code[first]
     yield _rows(PACK, len(whole), pack=np.full(len(whole), number), doc_id=doc_ids, groups_sha256=digests,
-                words=pa.ListArray.from_arrays(pa.array(own), pa.array(used.astype(np.int32))),
-                **{c: _row_sums(v[word], borders) * whole for c, v in zip(COUNTS, found.counts, strict=True)})
-    # A document counts a pair once, however many of its words hold it.
-    once = np.unique(row * n_words + used)
-    at, pair = _expanded(found, once % n_words)
-    pairs, code = np.unique(pair, return_inverse=True)
-    held = np.unique((once // n_words)[at] * len(pairs) + code)
-    docs = np.bincount(held % len(pairs), minlength=len(pairs)) if len(pairs) else pairs
-    link_word, link_pair = _expanded(found, np.arange(n_words))
-    yield _rows(PACK, 1, pack=[number], link_word=[link_word], link_pair=[link_pair], link_times=[np.ones_like(link_pair)], pairs=[pairs], docs=[docs])
+                steps=_written(steps, borders), times=_written(times, borders), **counts)
+    yield _rows(PACK, 1, pack=[number], pairs=[pairs[docs > 0]], docs=[docs[docs > 0]])
 
 
 def _closed(data: bytes, starts: np.ndarray, tools: Aligner) -> dict:
@@ -310,10 +329,11 @@ def _long_packs(documents: DataFrame, longest: int, tokenizers: tuple[str, str])
             for r in batch.to_pylist():
                 f = joined([r], tools, left=True, right=True)
                 pairs, times = (f["pairs"], f["times"]) if f["whole"] else (f["pairs"][:0], f["times"][:0])
+                every = np.array([0, len(pairs)])
                 yield _rows(PACK, 1, pack=[-1 - r["row"]], doc_id=[r["doc_id"]], groups_sha256=[_digest(f["groups"]) if f["whole"] else ""],
-                            words=[[0]], **{c: [int(v) * f["whole"]] for c, v in zip(COUNTS, f["counts"], strict=True)})
-                yield _rows(PACK, 1, pack=[-1 - r["row"]], link_word=[np.zeros_like(pairs)], link_pair=[pairs], link_times=[times],
-                            pairs=[pairs], docs=[np.ones_like(pairs)])
+                            steps=_written(np.diff(np.arange(len(pairs)), prepend=0), every), times=_written(times, every),
+                            **{c: [int(v) * f["whole"]] for c, v in zip(COUNTS, f["counts"], strict=True)})
+                yield _rows(PACK, 1, pack=[-1 - r["row"]], pairs=[pairs], docs=[np.ones_like(pairs)])
 
     data = F.concat(F.lit(" "), F.col("text")).cast("binary")
     last = F.floor(F.octet_length("text") / FRAGMENT_BYTES)  # the added space is one byte more
@@ -332,19 +352,17 @@ def _long_packs(documents: DataFrame, longest: int, tokenizers: tuple[str, str])
 def _scored(table: pa.Table) -> pa.Table:
     """Results of one pack's documents from its rows and the corpus-wide counts of its pairs."""
     table = table.combine_chunks()
-    documents = table.filter(pc.is_valid(table.column("words")))
+    documents = table.filter(pc.is_valid(table.column("steps"))).combine_chunks()
 
     def numbers(name: str) -> np.ndarray:
         return table.column(name).drop_null().combine_chunks().flatten().to_numpy().astype(np.int64)
 
-    link_word, link_pair, times, known, count, best = map(numbers, ("link_word", "link_pair", "link_times", "known", "count", "best"))
-    order = np.argsort(known)
-    at = order[np.searchsorted(known[order], link_pair)] if len(known) else link_pair[:0]
-    used = slice(None) if len(known) else slice(0, 0)
-    lists = documents.column("words").combine_chunks()
-    words, borders = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))
-    by_word = np.searchsorted(link_word[used], np.arange(max(words.max(initial=0), 0) + 2))
-    extra = {name: _row_sums(_row_sums(v[at] * times[used], by_word)[words], borders) for name, v in (("n_best", best), ("count_sum", count))}
+    steps, times = (documents.column(c).combine_chunks() for c in ("steps", "times"))
+    (steps, borders), (times, _) = _read(steps), _read(times)
+    total = np.cumsum(steps)
+    code = total - np.repeat(np.concatenate(([0], total))[borders[:-1]], np.diff(borders))
+    order = np.argsort(numbers("known"))  # the places are those in ascending order
+    extra = {name: _row_sums(numbers(c)[order][code] * times, borders) for name, c in (("n_best", "best"), ("count_sum", "count"))}
     return pa.table({f.name: pa.array(extra[f.name]) if f.name in extra else documents.column(f.name) for f in RESULT})
 
 

@@ -2,12 +2,14 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from faregauge.llm import alignment
 from faregauge.llm.alignment import Aligner, aligned_documents, default_tokenizers, joined
+from faregauge.llm.textops import buffer_of
 
 ZERO = (0, 0, 0, 0, 0, 0, "")
 
@@ -78,6 +80,21 @@ def test_joining_is_associative():
             k: list(v) if k in ("pairs", "times", "counts") else v for k, v in right.items()}
 
 
+def test_packs_take_less_room_than_their_texts():
+    rng = random.Random(4)
+    words = ["".join(rng.choice("aeinorst") for _ in range(rng.randrange(2, 9))) for _ in range(3000)]
+    texts = pa.array([" " + " ".join(rng.choices(words, k=600)) for _ in range(300)])
+    rows = alignment.pack_rows(0, pa.array(range(300)), *buffer_of(texts), Aligner(*default_tokenizers()))
+    assert sum(batch.nbytes for batch in rows) < buffer_of(texts)[1][-1] / 2
+
+
+def test_words_of_texts_without_tokens_count_for_nothing(spark):
+    texts = ["one two", "zebra \u2581 zebra", "one zoo"]  # a tokenizer gives the second one back with other bytes
+    rows = aligned_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {r["doc_id"]: (r["n_a"], r["n_b"], r["n_groups"], r["n_links"], r["n_best"], r["count_sum"], r["groups_sha256"]) for r in rows}
+    assert got == dict(enumerate(plain(texts))) and got[1] == ZERO
+
+
 def test_odd_rows(odd_documents):
     rows = aligned_documents(odd_documents).collect()
     assert len(rows) == odd_documents.count() and [r["n_a"] for r in rows if r["doc_id"] in (2, 3)] == [0, 0]
