@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20  # working set of one numpy pass; a longer text is a slice of its own
+SLICE_BYTES = 1 << 19  # text of one numpy pass, which takes up to a hundred times as much memory; a longer text is a slice of its own
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
