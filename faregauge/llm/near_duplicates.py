@@ -138,7 +138,8 @@ def _dealt(buckets: int):
     """Deals the keys of (id, keys) to buckets: (bucket, base, keys, owners).
 
     An owner is what its id exceeds ``base`` by, in two bytes, and a key's other two bytes choose the bucket.  So a key
-    takes six bytes on its way, where very many keys that only one class has must be shuffled.
+    takes six bytes on its way, where very many keys that only one class has must be shuffled.  Ids that lie
+    together must be close, since each base that a task meets takes a row for every bucket.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,15 +273,13 @@ def _link(units: DataFrame, texts: DataFrame, width: int, similarity: tuple[int,
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Adds block to (cluster, id, known, n_shingles): neighbours in size lie together.
+    """Adds block to (cluster, id, known, pure, n_shingles): neighbours in size lie together.
 
-    Blocks of a large component hold nothing else; all other members of a cluster are mixed.
+    Blocks of a large component (``pure``) hold nothing else; all other members of a cluster (-1) are mixed.
     """
-    sizes = members.groupBy("known").count()
-    own = members.join(sizes, "known").withColumn("pure", F.when(F.col("count") >= BLOCK, F.col("known")).otherwise(F.lit(-1)))
     size_class = F.least(F.floor(40 * F.log("n_shingles")), F.lit(511)).cast("long")
     order = F.shiftleft(size_class, 54) + F.shiftrightunsigned(F.xxhash64("id"), 10)
-    placed = ranked(own, ["cluster", "pure"], [order], "place")
+    placed = ranked(members, ["cluster", "pure"], [order], "place")
     return placed.select("cluster", "id", "known", "n_shingles", F.struct("pure", F.floor(F.col("place") / BLOCK).alias("part")).alias("block"))
 
 
@@ -300,7 +299,7 @@ def _paired(members: DataFrame, wanted: str, similarity: tuple[int, int]) -> Dat
 
 def _clusters(offers: DataFrame, classes: int) -> DataFrame:
     """(id, cluster) of the classes that have enough keys of one band in common with others, directly or through others."""
-    dealt = offers.mapInArrow(_dealt(min(1 << 16, max(64, classes // BUCKET))), "bucket long, base long, keys binary, owners binary")
+    dealt = offers.mapInArrow(_dealt(min(1 << 16, max(8, classes // BUCKET))), "bucket long, base long, keys binary, owners binary")
     shared = dealt.groupBy("bucket").applyInArrow(_shared_keys, "key long, id long")
     own = F.count("*").over(Window.partitionBy("id", F.col("key").bitwiseAND(int(_BAND))))
     first = F.min("id").over(Window.partitionBy("key"))
@@ -329,15 +328,18 @@ def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame
     same = (F.col("doc_id") == F.col("first_id")) & (F.xxhash64("text") == F.col("first_text"))
     found = documents.select("doc_id", "text").join(wanted, same)
     texts = stored(found.select("id", "text").dropDuplicates(["id"]), "cluster-texts")
+    before = None
     for seed in range(1, REFINEMENTS + 1):
         large = members.where(F.col("count") > BLOCK)
         left = large.count()
-        if not left:
+        if not left or before and 4 * left > 3 * before:  # texts that are really alike stay together in any cut
             break
+        before = left
         keyed = texts.join(bounded_broadcast(large.select("id", "cluster")), "id")
-        # Stored, so that no task needs two Python workers at once.
-        keyed = stored(keyed.select("id", _other_keys(width, similarity, seed)("text", "cluster").alias("keys")), "finer-keys")
-        finer = _clusters(keyed, left)
+        # Stored, so that no task needs two Python workers at once.  Texts come shuffled, so they are numbered anew.
+        keyed = stored(keyed.select(F.monotonically_increasing_id().alias("id"), F.col("id").alias("class"),
+                                    _other_keys(width, similarity, seed)("text", "cluster").alias("keys")), "finer-keys")
+        finer = _clusters(keyed, left).join(keyed.select("id", "class"), "id").select(F.col("class").alias("id"), "cluster")
         finer = finer.join(finer.groupBy("cluster").count(), "cluster").join(large.select("id", "n_shingles"), "id")
         members = stored(members.where(F.col("count") <= BLOCK).unionByName(finer), "cluster-members")
 
@@ -345,12 +347,15 @@ def class_components(documents: DataFrame, classes: DataFrame, offers: DataFrame
     small = members.where(F.col("count") <= BLOCK).select(
         F.pmod(F.xxhash64("cluster"), F.lit(units)).alias("unit"), "id", F.col("id").alias("known"), F.lit(0).alias("side"))
     links = stored(_link(small, texts, width, similarity), "links")
-    large = members.where(F.col("count") > BLOCK).select("cluster", "id", "n_shingles", F.col("id").alias("known"))
+    large = members.where(F.col("count") > BLOCK).select(
+        "cluster", "id", "n_shingles", F.col("id").alias("known"), F.lit(-1).cast("long").alias("pure"))
     if not large.isEmpty():
         near = _link(_paired(large, "y.part - x.part <= 1", similarity), texts, width, similarity)
         links = stored(links.union(near), "links")
         known = components(links).select(F.col("node").alias("id"), "root")
         large = stored(large.join(known, "id", "left").select("cluster", "id", "n_shingles", F.coalesce("root", "id").alias("known")), "large-clusters")
+        wide = large.groupBy("known").count().where(F.col("count") >= BLOCK).select("known", F.col("known").alias("pure"))
+        large = large.join(bounded_broadcast(wide), "known", "left").withColumn("pure", F.coalesce("pure", F.lit(-1)))
         rest = _link(_paired(large, "x.pure != y.pure or x.pure = -1", similarity), texts, width, similarity)
         roots = large.select(F.col("id").alias("a"), F.col("known").alias("b"))
         links = stored(links.union(rest).union(roots), "links")

@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from faregauge.llm import components as graph
 from faregauge.llm import near_duplicates
 from faregauge.llm.components import components
-from faregauge.llm.near_duplicates import SHARED, Parts, similar_documents
+from faregauge.llm.near_duplicates import KEY_BYTES, SHARED, Parts, similar_documents
 
 
 def sets_of(docs, width):
@@ -87,6 +88,50 @@ def test_components_of_paths_and_stars(spark):
     assert found == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 140)}
 
 
+@pytest.mark.parametrize("task_edges", [20, 10**6])
+def test_components_of_random_edges(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(graph, "TASK_EDGES", task_edges)
+    rng = random.Random(4)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(230)] + [(k, k + 1) for k in range(500, 600)] + [(450, 450)]
+    root = {k: k for pair in edges if pair[0] != pair[1] for k in pair}
+    for a, b in edges:
+        if a != b:
+            old, new = max(root[a], root[b]), min(root[a], root[b])
+            root = {k: new if r == old else r for k, r in root.items()}
+    found = components(spark.createDataFrame(edges, "a long, b long").repartition(7)).collect()
+    assert sorted(map(tuple, found)) == sorted(root.items())
+
+
+def test_small_graphs_take_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "stored", lambda df, name, keep=graph.stored: steps.append(name) or keep(df, name))
+    edges = spark.range(300).selectExpr("id + 1 as a", "id as b").repartition(40)
+    assert {r["root"] for r in components(edges).collect()} == {0}
+    assert len(steps) == 2
+
+
+def test_keys_of_shuffled_texts_take_few_rows(spark, monkeypatch):
+    """Near copies from many partitions form one large cluster, whose texts are cut again after a shuffle."""
+    rows, clusters = [], near_duplicates._clusters
+
+    def counted(offers, classes):
+        dealt = offers.mapInArrow(near_duplicates._dealt(8), "bucket long, base long, keys binary, owners binary")
+        keys = offers.selectExpr(f"sum(length(keys)) div {KEY_BYTES}").first()[0]
+        assert dealt.selectExpr("sum(length(keys)) div 4").first()[0] == keys
+        rows.append((dealt.count(), offers.rdd.getNumPartitions()))
+        return clusters(offers, classes)
+
+    monkeypatch.setattr(near_duplicates, "_clusters", counted)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    words = [f"w{k}" for k in range(200)]
+    docs = [(k, " ".join([*words[:k], f"x{k}", *words[k + 1 :]])) for k in range(120)]
+    found = similar_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(30)).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert len(rows) == 2  # the second cut splits nothing, so there is no third
+    dealt, tasks = rows[1]
+    assert dealt <= 8 * 2 * tasks
+
+
 def test_odd_rows(odd_documents):
     rows = similar_documents(odd_documents).collect()
     assert len(rows) == 10 and {r["component_id"] for r in rows if r["doc_id"] in (7, 8)} == {7}
